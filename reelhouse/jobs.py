@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import session
+from reelhouse.operators import admin
 from reelhouse.operators import documents as docs
-from reelhouse.operators import listing
+from reelhouse.operators import edits, listing, quality
+from reelhouse.plans import sync
+from reelhouse.sinks import bulk, snapshots, store
 from reelhouse.sources import catalog as catalog_source
 from reelhouse.sources.catalog import Catalog, read_catalog, read_table
 
@@ -179,3 +182,297 @@ def movie_detail(spark: SparkSession, path: str) -> DataFrame:
 def api_request_serving(spark: SparkSession, path: str) -> DataFrame:
     """Answers to every logged API call."""
     return listing.api_request_serving(_catalog(spark, path), _feed(spark, path, "api_requests"))
+
+
+# ------------------------------------------------------------- admin
+
+
+def search_films(spark: SparkSession, path: str) -> DataFrame:
+    """Films matching the standard admin search text."""
+    return admin.search_films(_catalog(spark, path), STANDARD_FILM_SEARCH)
+
+
+def search_persons(spark: SparkSession, path: str) -> DataFrame:
+    """People matching the standard admin search text."""
+    return admin.search_persons(_catalog(spark, path), STANDARD_PERSON_SEARCH)
+
+
+def search_genres(spark: SparkSession, path: str) -> DataFrame:
+    """Genres matching the standard admin search text."""
+    return admin.search_genres(_catalog(spark, path), STANDARD_GENRE_SEARCH)
+
+
+def contains_ignore_case(spark: SparkSession, path: str) -> DataFrame:
+    """Title matches of every logged film search."""
+    return admin.contains_ignore_case_counts(_catalog(spark, path), _feed(spark, path, "admin_searches"))
+
+
+def filter_by_value(spark: SparkSession, path: str) -> DataFrame:
+    """Films whose type is exactly ``movie``."""
+    return admin.filter_by_value(_catalog(spark, path), "type", "movie")
+
+
+def filter_by_date(spark: SparkSession, path: str) -> DataFrame:
+    """Films premiering this year, as of the standard day."""
+    return admin.filter_by_date(_catalog(spark, path), "this_year", STANDARD_TODAY)
+
+
+def filter_values(spark: SparkSession, path: str) -> DataFrame:
+    """Values offered by the admin's value filters."""
+    return admin.filter_values(_catalog(spark, path))
+
+
+def browse_table(spark: SparkSession, path: str) -> DataFrame:
+    """Page 2 of the film listing: searched, movies only, best rated first."""
+    return admin.browse_table(
+        _catalog(spark, path),
+        text=STANDARD_PERSON_SEARCH,
+        type_value="movie",
+        order_by="-rating",
+        page=STANDARD_PAGE,
+    )
+
+
+def entity_labels(spark: SparkSession, path: str) -> DataFrame:
+    """Display labels of every film, person and genre."""
+    return admin.entity_labels(_catalog(spark, path))
+
+
+# ----------------------------------------------------------- quality
+
+
+def validate_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Documents of all three indexes that break a field rule."""
+    catalog = _catalog(spark, path)
+    return quality.validate_documents(
+        docs.film_documents(catalog), docs.person_films_by_role(catalog), docs.genre_documents(catalog.genre)
+    )
+
+
+def validate_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """Catalog rows that break a value rule."""
+    return quality.validate_catalog(_catalog(spark, path))
+
+
+def duplicate_keys(spark: SparkSession, path: str) -> DataFrame:
+    """Repeated ids and repeated link keys."""
+    return quality.duplicate_keys(_catalog(spark, path))
+
+
+def orphan_links(spark: SparkSession, path: str) -> DataFrame:
+    """Links pointing to a missing film, person or genre."""
+    return quality.orphan_links(_catalog(spark, path))
+
+
+def catalog_quality_report(spark: SparkSession, path: str) -> DataFrame:
+    """Failing counts per rule; the failing rows go to a quarantine table."""
+    catalog = _catalog(spark, path)
+    work = session.new_work_dir(spark, "quality")
+    quality.failing_rows(catalog).write.mode("overwrite").parquet(f"{work}/quarantine")
+    quarantine = spark.read.parquet(f"{work}/quarantine")
+    return quality.catalog_quality_report(catalog, quarantine)
+
+
+# -------------------------------------------------------------- sync
+
+
+def normalize_timestamp(spark: SparkSession, path: str) -> DataFrame:
+    """Stored mark texts read as instants and written back canonically."""
+    from reelhouse.functions.scalar import mark_text, parse_mark
+
+    marks = _feed(spark, path, "sync_marks").distinct()
+    instant = parse_mark(F.col("mark"))
+    return marks.select("sync_job", "saved_at", "mark", instant.alias("instant"), mark_text(instant).alias("text"))
+
+
+def resume_from_watermark(spark: SparkSession, path: str) -> DataFrame:
+    """The mark each sync job resumes from."""
+    return store.resume_marks(_feed(spark, path, "sync_marks"))
+
+
+def next_watermark(spark: SparkSession, path: str) -> DataFrame:
+    """The mark after a pass over the standard window."""
+    return sync.next_watermark(_catalog(spark, path), STANDARD_MARK, STANDARD_BOUND)
+
+
+def changed_films(spark: SparkSession, path: str) -> DataFrame:
+    """Films a pass over the standard window rebuilds, with the reasons."""
+    return sync.changed_films(_catalog(spark, path), STANDARD_MARK, STANDARD_BOUND)
+
+
+def films_changed_by_person(spark: SparkSession, path: str) -> DataFrame:
+    """Documents of films crediting a person changed after the standard mark."""
+    return sync.films_changed_by(_catalog(spark, path), STANDARD_MARK, "person")
+
+
+def films_changed_by_genre(spark: SparkSession, path: str) -> DataFrame:
+    """Documents of films linked to a genre changed after the standard mark."""
+    return sync.films_changed_by(_catalog(spark, path), STANDARD_MARK, "genre")
+
+
+def late_row_lookback(spark: SparkSession, path: str) -> DataFrame:
+    """Rows changed within the lookback before the standard mark."""
+    return sync.late_row_lookback(_catalog(spark, path), STANDARD_MARK, STANDARD_LOOKBACK)
+
+
+def films_in_change_order(spark: SparkSession, path: str) -> DataFrame:
+    """The standard pass's films in delivery order."""
+    catalog = _catalog(spark, path)
+    ids = sync.changed_films(catalog, STANDARD_MARK, STANDARD_BOUND).select("film_work_id")
+    return sync.films_in_change_order(catalog, ids)
+
+
+def full_index_build(spark: SparkSession, path: str) -> DataFrame:
+    """Build the three indexes and the first mark in a fresh folder."""
+    return sync.full_index_build(spark, _catalog(spark, path), session.new_work_dir(spark, "index"))
+
+
+def incremental_sync(spark: SparkSession, path: str) -> DataFrame:
+    """Index the catalog as of the standard mark, then sync up to the bound."""
+    catalog = _catalog(spark, path)
+    index = sync.IndexSync(spark, session.new_work_dir(spark, "index"))
+    index.run_pass(catalog, None, STANDARD_MARK)
+    return sync.incremental_sync(index, catalog, index.mark("movies"), STANDARD_BOUND)
+
+
+def sync_until_caught_up(spark: SparkSession, path: str) -> DataFrame:
+    """Passes of bounded size from no mark up to the standard bound."""
+    index = sync.IndexSync(spark, session.new_work_dir(spark, "index"))
+    return sync.sync_until_caught_up(index, _catalog(spark, path), None, STANDARD_BOUND, STANDARD_PASS_SIZE)
+
+
+# ------------------------------------------------------------- sinks
+
+
+def _film_docs_in_delivery_order(catalog) -> DataFrame:
+    films = docs.current_versions(catalog.film_work).select("id", "modified")
+    return docs.film_documents(catalog).join(films, "id")
+
+
+def bulk_ndjson(spark: SparkSession, path: str) -> DataFrame:
+    """Bulk action and body lines of every film document."""
+    return bulk.bulk_lines(docs.film_documents(_catalog(spark, path)), "movies")
+
+
+def bulk_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Film documents as bulk requests of at most 200, one file each."""
+    catalog = _catalog(spark, path)
+    requests = bulk.bulk_requests(_film_docs_in_delivery_order(catalog), "movies", bulk.film_delivery_order())
+    out = session.new_work_dir(spark, "bulk")
+    bulk.write_requests(requests, out)
+    return bulk.batch_summary(requests)
+
+
+def bulk_index_export(spark: SparkSession, path: str) -> DataFrame:
+    """All three indexes as bulk requests of at most 200, one file each."""
+    catalog = _catalog(spark, path)
+    movies = bulk.bulk_requests(_film_docs_in_delivery_order(catalog), "movies", bulk.film_delivery_order())
+    people_valid, _ = quality.split_valid(docs.person_documents(catalog), "person")
+    people = bulk.bulk_requests(people_valid, "person", [F.col("id").asc()])
+    genres = bulk.bulk_requests(docs.genre_documents(catalog.genre), "genre", [F.col("id").asc()])
+    requests = movies.unionByName(people).unionByName(genres)
+    out = session.new_work_dir(spark, "bulk")
+    bulk.write_requests(requests, out)
+    return requests.select("index", "_id", "batch", "action", "body")
+
+
+def export_json(spark: SparkSession, path: str) -> DataFrame:
+    """API items as newline-delimited JSON, read back from the written files."""
+    items = bulk.export_items_json(listing.movie_items(_catalog(spark, path)))
+    out = session.new_work_dir(spark, "export")
+    bulk.write_ndjson(items, "json", out)
+    back = spark.read.text(out)
+    return back.select(F.get_json_object("value", "$.id").alias("id"), F.col("value").alias("json"))
+
+
+def write_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """The catalog stored as a new published snapshot, checked on read-back."""
+    return snapshots.write_catalog(spark, _catalog(spark, path), session.new_work_dir(spark, "catalog"))
+
+
+# ------------------------------------------------------------- edits
+
+
+def _parsed_edits(spark: SparkSession, path: str, with_ids: bool = False) -> DataFrame:
+    parsed = edits.parse_edit_payloads(_feed(spark, path, "catalog_edits"))
+    if not with_ids:
+        return parsed
+    # Generated ids are written once so that every later use sees the same ids.
+    work = session.new_work_dir(spark, "edits")
+    edits.with_insert_ids(parsed).write.mode("overwrite").parquet(work)
+    return spark.read.parquet(work)
+
+
+def edit_feed_dedup(spark: SparkSession, path: str) -> DataFrame:
+    """The edit feed with redeliveries removed and late edits flagged."""
+    return edits.edit_feed_dedup(_feed(spark, path, "catalog_edits"))
+
+
+def parse_edit_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """Typed payload columns of every edit."""
+    return _parsed_edits(spark, path).drop("keys", "certificate", "file_path", "edited_at", "received_at")
+
+
+def insert_rows(spark: SparkSession, path: str) -> DataFrame:
+    """New film rows from the feed's film inserts."""
+    return edits.insert_rows(_parsed_edits(spark, path, with_ids=True))
+
+
+def update_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Current films after the feed's film updates."""
+    return edits.update_rows(_catalog(spark, path), _parsed_edits(spark, path))
+
+
+def edit_links(spark: SparkSession, path: str) -> DataFrame:
+    """Films whose credits the feed changes, with link counts and stamps."""
+    catalog = _catalog(spark, path)
+    new_links, affected = edits.edit_links(catalog, _parsed_edits(spark, path, with_ids=True))
+    work = session.new_work_dir(spark, "links")
+    new_links.write.mode("overwrite").parquet(f"{work}/person_film_work")
+    return affected
+
+
+def delete_cascade(spark: SparkSession, path: str) -> DataFrame:
+    """Rows removed and remaining per table after the feed's deletes cascade."""
+    catalog = _catalog(spark, path)
+    after, summary = edits.delete_cascade(catalog, _parsed_edits(spark, path))
+    snapshots.write_snapshot(spark, after, session.new_work_dir(spark, "catalog"))
+    return summary
+
+
+def cascade_preview(spark: SparkSession, path: str) -> DataFrame:
+    """Links each of the feed's deletes would remove."""
+    return edits.cascade_preview(_catalog(spark, path), _parsed_edits(spark, path))
+
+
+def propagate_deletes(spark: SparkSession, path: str) -> DataFrame:
+    """Films the feed's deletes remove or force to rebuild, applied to an index."""
+    catalog = _catalog(spark, path)
+    parsed = _parsed_edits(spark, path)
+    affected = edits.propagate_deletes(catalog, parsed)
+    index = sync.IndexSync(spark, session.new_work_dir(spark, "index"))
+    index.run_pass(catalog, None, None)
+    after, _ = edits.delete_cascade(catalog, parsed)
+    for_ids = affected.where(~F.col("removed")).select("film_work_id")
+    removed = affected.where(F.col("removed")).select("film_work_id")
+    index.run_pass(after, index.mark("movies"), None, film_ids=for_ids, deleted_films=removed)
+    return affected
+
+
+def edit_feed_apply(spark: SparkSession, path: str) -> DataFrame:
+    """The whole feed applied as one new published snapshot; a summary per table."""
+    catalog = _catalog(spark, path)
+    new, summary = edits.apply_feed(catalog, _parsed_edits(spark, path, with_ids=True))
+    _, back = snapshots.write_snapshot(spark, new, session.new_work_dir(spark, "catalog"))
+    rows = None
+    for name, df in back.tables().items():
+        part = catalog.tables()[name].agg(F.count(F.lit(1)).alias("rows_before")).select(
+            F.lit(name).alias("table"), "rows_before", df.agg(F.count(F.lit(1))).scalar().alias("rows_after")
+        )
+        rows = part if rows is None else rows.unionByName(part)
+    return rows.join(summary, "table")
+
+
+def premiere_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """Premiere announcements of inserted films on the standard day."""
+    return edits.premiere_alerts(_parsed_edits(spark, path), STANDARD_TODAY)
