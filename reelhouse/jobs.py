@@ -476,3 +476,22 @@ def edit_feed_apply(spark: SparkSession, path: str) -> DataFrame:
 def premiere_alerts(spark: SparkSession, path: str) -> DataFrame:
     """Premiere announcements of inserted films on the standard day."""
     return edits.premiere_alerts(_parsed_edits(spark, path), STANDARD_TODAY)
+
+
+# --------------------------------------------------------- streaming
+
+
+def streaming_sync(spark: SparkSession, path: str) -> DataFrame:
+    """The five tables read as streams into a movies index; returns the final index."""
+    from reelhouse.streaming import catalog_stream
+
+    session.configure(spark)
+    return catalog_stream.streaming_sync(spark, path, session.new_work_dir(spark, "stream-sync"))
+
+
+def streaming_edit_apply(spark: SparkSession, path: str) -> DataFrame:
+    """The edit feed read as a stream into catalog snapshots; rows per table at the end."""
+    from reelhouse.streaming import catalog_stream
+
+    session.configure(spark)
+    return catalog_stream.streaming_edit_apply(spark, path, session.new_work_dir(spark, "stream-edits"))

@@ -109,6 +109,14 @@ def with_insert_ids(parsed: DataFrame) -> DataFrame:
     )
 
 
+def id_from_edit(edit_id: Column) -> Column:
+    """A UUID-shaped id derived from the edit id, the same on every run."""
+    h = F.md5(F.concat(F.lit("edit:"), edit_id.cast("string")))
+    return F.concat_ws(
+        "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4), F.substring(h, 17, 4), F.substring(h, 21, 12)
+    )
+
+
 def _order(c_prefix: str = "") -> Column:
     return F.struct(F.col(f"{c_prefix}edited_at"), F.col(f"{c_prefix}edit_id"))
 
