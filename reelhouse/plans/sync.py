@@ -173,7 +173,13 @@ class IndexSync:
         people_out = people_out.where(F.array_contains("errors", "role_missing"))
         genre_docs = docs.genre_documents(as_of.genre)
         if not full:
-            people_changed = changed_ids(catalog.person, mark, bound)
+            # A person's document lists their existing films, so people credited
+            # on films that changed themselves are rebuilt too.
+            films_changed = changed_ids(as_of.film_work, mark, bound).select(F.col("id").alias("film_work_id"))
+            credited = catalog.person_film_work.join(films_changed, "film_work_id", "left_semi").select(
+                F.col("person_id").alias("id")
+            )
+            people_changed = changed_ids(catalog.person, mark, bound).unionByName(credited).distinct()
             genres_changed = changed_ids(catalog.genre, mark, bound)
             people_docs = people_docs.join(people_changed, "id", "left_semi")
             people_out = people_out.join(people_changed, "id", "left_semi")
