@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelhouse import session
 from reelhouse.operators import admin
 from reelhouse.operators import documents as docs
-from reelhouse.operators import edits, listing, quality
+from reelhouse.operators import edits, joins, listing, quality
 from reelhouse.plans import sync
 from reelhouse.sinks import bulk, snapshots, store
 from reelhouse.sources import catalog as catalog_source
@@ -495,3 +495,26 @@ def streaming_edit_apply(spark: SparkSession, path: str) -> DataFrame:
 
     session.configure(spark)
     return catalog_stream.streaming_edit_apply(spark, path, session.new_work_dir(spark, "stream-edits"))
+
+
+# ------------------------------------------------------------- joins
+
+
+def film_star_join(spark: SparkSession, path: str) -> DataFrame:
+    """Flat rows: each current film's credits paired with its genres."""
+    return joins.film_star_join(_catalog(spark, path))
+
+
+def person_film_join(spark: SparkSession, path: str) -> DataFrame:
+    """Flat rows: each person with each film credited to them."""
+    return joins.person_film_join(_catalog(spark, path))
+
+
+def film_links(spark: SparkSession, path: str) -> DataFrame:
+    """Links of the films on the standard API page."""
+    catalog = _catalog(spark, path)
+    size = listing.PAGE_SIZE
+    page = listing.films_by_position(catalog).where(
+        (F.col("position") > (STANDARD_PAGE - 1) * size) & (F.col("position") <= STANDARD_PAGE * size)
+    )
+    return joins.film_links(catalog, page.select("id"))
