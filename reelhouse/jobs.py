@@ -518,3 +518,8 @@ def film_links(spark: SparkSession, path: str) -> DataFrame:
         (F.col("position") > (STANDARD_PAGE - 1) * size) & (F.col("position") <= STANDARD_PAGE * size)
     )
     return joins.film_links(catalog, page.select("id"))
+
+
+def admin_search_serving(spark: SparkSession, path: str) -> DataFrame:
+    """Every logged admin list view rendered: its page of ids and labels, with counts."""
+    return admin.admin_search_serving(_catalog(spark, path), _feed(spark, path, "admin_searches"))
