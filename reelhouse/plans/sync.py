@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators import documents as docs
 from reelhouse.operators import quality
 from reelhouse.schemas import DOCUMENT_SCHEMAS, FILM_DOCUMENT_COLUMNS
-from reelhouse.sinks.store import VersionedStore, append_mark, stored_mark, upsert
+from reelhouse.sinks.store import VersionedStore, append_marks, stored_mark, upsert
 from reelhouse.sources.catalog import Catalog, scan_modified_since, ts_literal
 
 SYNC_JOBS = ("movies", "person", "genre")
@@ -148,9 +148,6 @@ class IndexSync:
     def mark(self, job: str = "movies") -> datetime | None:
         return stored_mark(self.spark, self.marks_path, job)
 
-    def _write_rejects(self, rejects: DataFrame) -> None:
-        rejects.write.mode("append").parquet(f"{self.root}/rejects")
-
     def run_pass(
         self,
         catalog: Catalog,
@@ -193,30 +190,39 @@ class IndexSync:
         batch = _materialize(movies_ok, f"{stage}/movies")
         people_batch = _materialize(people_ok, f"{stage}/person")
         genre_batch = _materialize(genres_ok, f"{stage}/genre")
-
+        none = F.lit(None).cast("string")
         rejects = (
-            movie_rejects.select(F.lit("movies").alias("index"), "id", F.lit(None).cast("string").alias("role"), "errors")
+            movie_rejects.select(F.lit("movies").alias("index"), "id", none.alias("role"), "errors")
             .unionByName(people_bad.select(F.lit("person").alias("index"), "id", "role", "errors"))
-            .unionByName(
-                people_out.select(F.lit("person").alias("index"), "id", F.lit(None).cast("string").alias("role"), "errors")
-            )
-            .unionByName(genre_bad.select(F.lit("genre").alias("index"), "id", F.lit(None).cast("string").alias("role"), "errors"))
+            .unionByName(people_out.select(F.lit("person").alias("index"), "id", none.alias("role"), "errors"))
+            .unionByName(genre_bad.select(F.lit("genre").alias("index"), "id", none.alias("role"), "errors"))
+        )
+        rejects = _materialize(rejects, f"{self.root}/rejects/pass")
+
+        current = self.store.latest_versions()
+        old = {name: self.store.read_version(current.get(name), DOCUMENT_SCHEMAS[name]) for name in SYNC_JOBS}
+        self.store.publish_many(
+            {
+                "movies": upsert(old["movies"], batch, deleted=deleted_films),
+                "person": upsert(old["person"], people_batch),
+                "genre": upsert(old["genre"], genre_batch),
+            },
+            current,
         )
-        rejects = _materialize(rejects, f"{stage}/rejects")
-        self._write_rejects(rejects)
-
-        self.store.publish("movies", upsert(self.index("movies"), batch, deleted=deleted_films))
-        self.store.publish("person", upsert(self.index("person"), people_batch))
-        self.store.publish("genre", upsert(self.index("genre"), genre_batch))
-
         new_mark = next_watermark(catalog, mark, bound).first()["mark"]
-        for job in SYNC_JOBS:
-            append_mark(self.spark, self.marks_path, job, new_mark)
-
-        counts = {}
-        reject_counts = {r["index"]: r["n"] for r in rejects.groupBy("index").agg(F.count(F.lit(1)).alias("n")).collect()}
-        for name, df in (("movies", batch), ("person", people_batch), ("genre", genre_batch)):
-            counts[name] = (df.count(), int(reject_counts.get(name, 0)))
+        append_marks(self.spark, self.marks_path, list(SYNC_JOBS), new_mark)
+
+        sizes = (
+            batch.select(F.lit("movies").alias("index"), F.lit(0).alias("rejected"))
+            .unionByName(people_batch.select(F.lit("person").alias("index"), F.lit(0).alias("rejected")))
+            .unionByName(genre_batch.select(F.lit("genre").alias("index"), F.lit(0).alias("rejected")))
+            .unionByName(rejects.select("index", F.lit(1).alias("rejected")))
+            .groupBy("index")
+            .agg(F.count_if(F.col("rejected") == 0).alias("documents"), F.sum("rejected").alias("rejected"))
+            .collect()
+        )
+        found = {r["index"]: (int(r["documents"]), int(r["rejected"])) for r in sizes}
+        counts = {name: found.get(name, (0, 0)) for name in SYNC_JOBS}
         return SyncResult(batch, rejects, new_mark, counts)
 
 

@@ -12,12 +12,14 @@ DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 
 def data_dir(name: str) -> str:
-    """A test-data folder: ``sf0.001``, ``sf0.01``, ``sf0.1`` or the odd-rows copy."""
-    if name == "odd":
-        return os.path.join(os.path.dirname(DATA_ROOT.rstrip("/")), "odd") if not os.path.isdir(
-            os.path.join(DATA_ROOT, "odd")
-        ) else os.path.join(DATA_ROOT, "odd")
-    return os.path.join(DATA_ROOT, name)
+    """A test-data folder: ``sf0.001``, ``sf0.01``, ``sf0.1``, or ``odd`` (nulls, repeats, repeated keys).
+
+    ``odd`` sits beside the scale folders.
+    """
+    inside = os.path.join(DATA_ROOT, name)
+    if os.path.isdir(inside):
+        return inside
+    return os.path.join(os.path.dirname(DATA_ROOT.rstrip("/")), name)
 
 
 @pytest.fixture(scope="session")
