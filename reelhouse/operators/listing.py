@@ -9,7 +9,9 @@ that holds every id before the page.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.scalar import is_canonical_uuid, normalize_uuid, rating_or_null
@@ -143,17 +145,40 @@ def films_by_position(catalog: Catalog) -> DataFrame:
     return with_positions(current_film_ids(catalog.film_work), [F.col("id").asc()])
 
 
+# Pages whose rows end within this many ids are cut from a top-k (each task
+# keeps at most this many ids); deeper pages use distributed positions.
+TOP_K_IDS = 10_000
+
+
+def _shallow_page(page: str | None, size: int) -> int | None:
+    """The page number when it is a plain number small enough for a top-k."""
+    if page is None:
+        return 1
+    m = re.fullmatch(r"\s*\+?([0-9]+)\s*", page)
+    if m and len(m.group(1).lstrip("0")) <= 18 and 1 <= int(m.group(1)) and int(m.group(1)) * size <= TOP_K_IDS:
+        return int(m.group(1))
+    return None
+
+
 def movies_page(catalog: Catalog, page: str | None, size: int = PAGE_SIZE) -> DataFrame:
     """One page of API items in its envelope; no row when not found.
 
     The film count enters as a scalar subquery; the page's ids are chosen
-    by position before any link is aggregated.
+    before any link is aggregated, from a bounded top-k for shallow pages
+    and from distributed positions for deep ones and ``last``.
     """
     count = film_count(catalog).scalar()
     asked = resolve_page(F.lit(page).cast(S), total_pages(count, size))
-    on_page = films_by_position(catalog).where(
-        (F.col("position") > (asked - 1) * size) & (F.col("position") <= asked * size)
-    )
+    shallow = _shallow_page(page, size)
+    if shallow is not None:
+        top = current_film_ids(catalog.film_work).orderBy("id").limit(shallow * size)
+        # At most ``shallow * size`` rows remain, already gathered by the limit.
+        numbered = top.withColumn("position", F.row_number().over(Window.orderBy("id")).cast("bigint"))
+        on_page = numbered.where(F.col("position") > (shallow - 1) * size)
+    else:
+        on_page = films_by_position(catalog).where(
+            (F.col("position") > (asked - 1) * size) & (F.col("position") <= asked * size)
+        )
     items = movie_items(catalog, on_page.select("id"))
     results = (
         items.join(on_page, "id")
