@@ -211,8 +211,6 @@ def movies_page_after(catalog: Catalog, after_id: str | None, size: int = PAGE_S
 
 
 def _by_id():
-    from pyspark.sql import Window
-
     # Orders at most ``size`` rows that a limit already gathered.
     return Window.orderBy("id")
 
