@@ -23,7 +23,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.schemas import CREDIT, FILM_DOCUMENT_COLUMNS, ID_NAME, S, empty_array
+from reelhouse.schemas import CREDIT, FILM_DOCUMENT_COLUMNS, S, empty_array
 from reelhouse.sources.catalog import Catalog
 
 DOCUMENT_WRITER_ROLES = ("writer",)
@@ -357,7 +357,3 @@ def film_last_change(catalog: Catalog) -> DataFrame:
     out = films.join(by_person, films["id"] == by_person["film_work_id"], "left").drop("film_work_id")
     out = out.join(by_genre, out["id"] == by_genre["film_work_id"], "left").drop("film_work_id")
     return out.select(F.col("id").alias("film_work_id"), "person_modified", "genre_modified")
-
-
-def id_name_array() -> Column:
-    return empty_array(ID_NAME)
