@@ -180,18 +180,14 @@ def movies_page(catalog: Catalog, page: str | None, size: int = PAGE_SIZE) -> Da
             (F.col("position") > (asked - 1) * size) & (F.col("position") <= asked * size)
         )
     items = movie_items(catalog, on_page.select("id"))
-    results = (
-        items.join(on_page, "id")
-        .groupBy(F.lit(1).alias("_one"))
-        .agg(F.sort_array(F.collect_list(F.struct("position", F.struct(*API_ITEM_COLUMNS).alias("item")))).alias("r"))
-        .select("_one", F.transform("r", lambda x: x["item"]).alias("results"))
+    # A global aggregate yields exactly one row (an empty list for an empty
+    # page); the envelope numbers are scalar subqueries on that row.
+    results = items.join(on_page, "id").agg(
+        F.sort_array(F.collect_list(F.struct("position", F.struct(*API_ITEM_COLUMNS).alias("item")))).alias("r")
     )
-    found = catalog.film_work.sparkSession.range(1).select(
-        F.lit(1).alias("_one"), count.alias("_count"), asked.alias("_page")
-    ).where(F.col("_page").isNotNull())
-    return found.join(results, "_one", "left").select(
-        *envelope(F.col("_count"), F.col("_page"), size),
-        F.coalesce("results", empty_array(API_ITEM)).alias("results"),
+    return results.where(asked.isNotNull()).select(
+        *envelope(count, asked, size),
+        F.transform("r", lambda x: x["item"]).alias("results"),
     )
 
 
