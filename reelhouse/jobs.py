@@ -462,7 +462,15 @@ def propagate_deletes(spark: SparkSession, path: str) -> DataFrame:
 def edit_feed_apply(spark: SparkSession, path: str) -> DataFrame:
     """The whole feed applied as one new published snapshot; a summary per table."""
     catalog = _catalog(spark, path)
-    new, summary = edits.apply_feed(catalog, _parsed_edits(spark, path, with_ids=True))
+    work = session.new_work_dir(spark, "feed")
+    stored = iter(range(1_000))
+
+    def store_log(log: DataFrame) -> DataFrame:
+        target = f"{work}/log-{next(stored)}"
+        log.write.parquet(target)
+        return spark.read.parquet(target)
+
+    new, summary = edits.apply_feed(catalog, _parsed_edits(spark, path, with_ids=True), store_log)
     _, back = snapshots.write_snapshot(spark, new, session.new_work_dir(spark, "catalog"))
     rows = None
     for name, df in back.tables().items():

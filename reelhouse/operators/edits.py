@@ -18,6 +18,8 @@ through with a semi/anti join on the edited ids.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -373,11 +375,15 @@ def propagate_deletes(catalog: Catalog, parsed: DataFrame) -> DataFrame:
     )
 
 
-def apply_feed(catalog: Catalog, parsed_with_ids: DataFrame) -> tuple[Catalog, DataFrame]:
+def apply_feed(
+    catalog: Catalog, parsed_with_ids: DataFrame, store: Callable[[DataFrame], DataFrame] | None = None
+) -> tuple[Catalog, DataFrame]:
     """Apply every usable edit: folds, cascades of deleted parents, film stamps.
 
-    Returns the new catalog and one summary row per table (rows before and
-    after, ids inserted, changed and deleted).
+    Returns the new catalog and one summary row per table (ids inserted,
+    changed and deleted).  ``store`` may write each table's change log once
+    and return it read back; the logs feed the new tables, the cascades, the
+    stamps and the summary, which then do not repeat the folds.
     """
     tables = {}
     logs = {}
@@ -389,7 +395,12 @@ def apply_feed(catalog: Catalog, parsed_with_ids: DataFrame) -> tuple[Catalog, D
         "genre_film_work": unique_rows(catalog.genre_film_work),
     }
     for entity, rows in base.items():
-        tables[entity], logs[entity] = fold_entity(rows, usable_edits(parsed_with_ids, entity), entity)
+        _, log = fold_entity(rows, usable_edits(parsed_with_ids, entity), entity)
+        if store is not None:
+            log = store(log)
+        logs[entity] = log
+        untouched = rows.join(log.select("id"), "id", "left_anti")
+        tables[entity] = untouched.unionByName(log.where("exists").select(*rows.columns))
     removed = {e: logs[e].where(F.col("existed") & ~F.col("exists")).select("id") for e in ("film_work", "person", "genre")}
     credits = tables["person_film_work"].join(
         removed["film_work"].withColumnRenamed("id", "film_work_id"), "film_work_id", "left_anti"
