@@ -531,3 +531,8 @@ def film_links(spark: SparkSession, path: str) -> DataFrame:
 def admin_search_serving(spark: SparkSession, path: str) -> DataFrame:
     """Every logged admin list view rendered: its page of ids and labels, with counts."""
     return admin.admin_search_serving(_catalog(spark, path), _feed(spark, path, "admin_searches"))
+
+
+def premiere_alerts_on_save_day(spark: SparkSession, path: str) -> DataFrame:
+    """Premiere announcements of inserted films whose premiere is the day they were saved."""
+    return edits.premiere_alerts(_parsed_edits(spark, path))

@@ -437,13 +437,18 @@ def apply_feed(
     return new, summary
 
 
-def premiere_alerts(parsed: DataFrame, today) -> DataFrame:
-    """Messages for newly inserted films whose premiere date is ``today``."""
+def premiere_alerts(parsed: DataFrame, today=None) -> DataFrame:
+    """Messages for newly inserted films whose premiere date is ``today``.
+
+    Without ``today`` each insert is judged on the day it was saved (the UTC
+    date of ``edited_at``), as the notifier does when an insert happens.
+    """
+    day = F.to_date(F.col("edited_at")) if today is None else F.lit(today)
     ins = parsed.where(
         (F.col("entity") == "film_work")
         & (F.col("action") == "insert")
         & ~F.col("bad_payload")
-        & (F.col("creation_date") == F.lit(today))
+        & (F.col("creation_date") == day)
     )
     return ins.select("edit_id", "title", alert_message(F.col("title")).alias("message"))
 

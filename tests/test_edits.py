@@ -164,3 +164,13 @@ def test_late_flag(spark):
             (91, "person", "update", uid("a1"), "{}", T1, T1 + dt.timedelta(hours=1))]
     got = {r["edit_id"]: r["late"] for r in edits.edit_feed_dedup(spark.createDataFrame(late, CATALOG_EDITS)).collect()}
     assert got == {90: True, 91: False}
+
+
+def test_premiere_alerts_on_the_save_day(spark):
+    saved = dt.datetime(2024, 5, 1, 23, 30)
+    raw = feed(spark, [
+        (84, "film_work", "insert", None, {"title": "Same day", "creation_date": "2024-05-01"}, saved),
+        (85, "film_work", "insert", None, {"title": "Next day", "creation_date": "2024-05-02"}, saved),
+    ])
+    rows = edits.premiere_alerts(edits.parse_edit_payloads(raw)).collect()
+    assert [r["edit_id"] for r in rows] == [84]
