@@ -32,7 +32,7 @@ WORDS = 5
 PERCENT = 80
 # A shingle in at least this share of all documents is frequent, so at most (mean set size / share) are.
 FREQUENT_SHARE = 1 / 1000
-COUNTED_BYTES = 24 << 20
+COUNTED_BYTES = 10 << 20
 DOCUMENTS_PER_PART = 20_000
 BLOCK = 4096
 BROADCAST_ROWS = 500_000
@@ -297,7 +297,7 @@ def similarity_classes(documents: DataFrame, key: str = "doc_id", text: str = "t
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = frequent.value
         for batch in batches:
-            for part in text_arrays.slices(batch, "text", 4 << 20):
+            for part in text_arrays.slices(batch, "text"):
                 tokens, offsets = shingles(part.column("text"))
                 at = np.minimum(np.searchsorted(often, tokens), max(len(often) - 1, 0))
                 known = often[at] == tokens if len(often) else np.zeros(len(tokens), bool)
@@ -364,7 +364,7 @@ def _exact_links(rows: DataFrame, clusters: DataFrame, n: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_arrays.slices(batch, "text", 4 << 20):
+            for part in text_arrays.slices(batch, "text"):
                 tokens, offsets = shingles(part.column("text"))
                 cells = pa.array([tokens[a:b].tobytes() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())], pa.binary())
                 yield pa.RecordBatch.from_arrays([*(part.column(name) for name in ("id", "cluster", "n")), cells], ["id", "cluster", "n", "shingles"])
