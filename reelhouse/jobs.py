@@ -9,6 +9,7 @@ under a fresh folder inside the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import itertools
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -150,7 +151,7 @@ def rating_or_null(spark: SparkSession, path: str) -> DataFrame:
     """The API rating of every current film."""
     from reelhouse.functions.scalar import rating_or_null as api_rating
 
-    films = docs.current_versions(_catalog(spark, path).film_work)
+    films = docs.current_versions(_catalog(spark, path).film_work, ["rating"])
     return films.select("id", api_rating(F.col("rating")).alias("rating"))
 
 
@@ -345,7 +346,7 @@ def sync_until_caught_up(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _film_docs_in_delivery_order(catalog) -> DataFrame:
-    films = docs.current_versions(catalog.film_work).select("id", "modified")
+    films = docs.current_versions(catalog.film_work, [])
     return docs.film_documents(catalog).join(films, "id")
 
 
@@ -428,7 +429,9 @@ def edit_links(spark: SparkSession, path: str) -> DataFrame:
     catalog = _catalog(spark, path)
     new_links, affected = edits.edit_links(catalog, _parsed_edits(spark, path, with_ids=True))
     work = session.new_work_dir(spark, "links")
-    new_links.write.mode("overwrite").parquet(f"{work}/person_film_work")
+    new_links.write.parquet(f"{work}/person_film_work")
+    stamps = affected.select(F.col("film_work_id").alias("id"), F.col("modified").alias("stamp"))
+    edits.stamp_films(catalog.film_work, stamps).write.parquet(f"{work}/film_work")
     return affected
 
 
@@ -452,7 +455,7 @@ def propagate_deletes(spark: SparkSession, path: str) -> DataFrame:
     affected = edits.propagate_deletes(catalog, parsed)
     index = sync.IndexSync(spark, session.new_work_dir(spark, "index"))
     index.run_pass(catalog, None, None)
-    after, _ = edits.delete_cascade(catalog, parsed)
+    after, _ = edits.delete_cascade(edits.without_deleted_links(catalog, parsed), parsed)
     for_ids = affected.where(~F.col("removed")).select("film_work_id")
     removed = affected.where(F.col("removed")).select("film_work_id")
     index.run_pass(after, index.mark("movies"), None, film_ids=for_ids, deleted_films=removed)
@@ -463,7 +466,7 @@ def edit_feed_apply(spark: SparkSession, path: str) -> DataFrame:
     """The whole feed applied as one new published snapshot; a summary per table."""
     catalog = _catalog(spark, path)
     work = session.new_work_dir(spark, "feed")
-    stored = iter(range(1_000))
+    stored = itertools.count()
 
     def store_log(log: DataFrame) -> DataFrame:
         target = f"{work}/log-{next(stored)}"

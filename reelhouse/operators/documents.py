@@ -18,6 +18,8 @@ among several tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -33,13 +35,18 @@ API_WRITER_ROLES = ("scenarist",)
 # ---------------------------------------------------------------- row identity
 
 
-def current_versions(film_work: DataFrame) -> DataFrame:
+def current_versions(film_work: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per film id: the version with the greatest ``modified``.
 
+    With ``columns``, only those are read besides ``id`` and ``modified``: the
+    pick keeps whole rows, so Spark cannot leave out long texts by itself.
+
     NULL ``modified`` ranks below every value.  ``max`` over a struct led by
     ``modified`` picks that row and is a map-side-combinable aggregate, so
     copies of one id collapse before the shuffle.
     """
+    if columns is not None:
+        film_work = film_work.select("id", "modified", *[c for c in columns if c not in ("id", "modified")])
     others = [c for c in film_work.columns if c not in ("id", "modified")]
     latest = F.max(F.struct(F.col("modified"), *[F.col(c) for c in others])).alias("_v")
     return film_work.groupBy("id").agg(latest).select(
@@ -89,13 +96,15 @@ def credited_people(
     Columns: link_id, film_work_id, person_id, role, name.  Links to missing
     people drop out here.  Callers that deduplicate credits themselves pass
     ``once_per_link=False`` and skip collapsing repeated link rows, which
-    would cost a shuffle of the largest table.
+    would cost a shuffle of the largest table.  They get the plain person
+    table, too: both sides of the join are then exchanged for it, and Spark
+    can split a person who holds a large share of all credits.
     """
     links = catalog.person_film_work
     if once_per_link:
         links = unique_rows(links)
     links = restrict_links(links, film_ids)
-    people = unique_by_id(catalog.person).select(F.col("id").alias("person_id"), F.col("full_name").alias("name"))
+    people = (unique_by_id(catalog.person) if once_per_link else catalog.person).select(F.col("id").alias("person_id"), F.col("full_name").alias("name"))
     return links.select(F.col("id").alias("link_id"), "film_work_id", "person_id", "role").join(people, "person_id")
 
 

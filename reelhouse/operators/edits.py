@@ -18,6 +18,8 @@ through with a semi/anti join on the edited ids.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -269,6 +271,23 @@ def edit_links(catalog: Catalog, parsed_with_ids: DataFrame) -> tuple[DataFrame,
     return new_links, out
 
 
+def stamp_films(films: DataFrame, stamps: DataFrame) -> DataFrame:
+    """Films with ``modified`` moved up to their ``stamp``, where ``stamps`` (id, stamp) has a later one."""
+    stamped = films.join(stamps, "id", "left").withColumn("modified", F.greatest("modified", "stamp"))
+    return stamped.select(films.columns)
+
+
+def without_deleted_links(catalog: Catalog, parsed: DataFrame) -> Catalog:
+    """The catalog without the links that the feed deletes by their own ids."""
+    gone = parsed.where((F.col("action") == "delete") & F.col("target_id").isNotNull())
+
+    def left(entity: str) -> DataFrame:
+        ids = gone.where(F.col("entity") == entity).select(F.col("target_id").alias("id"))
+        return getattr(catalog, entity).join(ids, "id", "left_anti")
+
+    return replace(catalog, person_film_work=left("person_film_work"), genre_film_work=left("genre_film_work"))
+
+
 PARENTS = {"film_work": "film", "person": "person", "genre": "genre"}
 
 
@@ -298,6 +317,13 @@ def delete_cascade(catalog: Catalog, parsed: DataFrame) -> tuple[Catalog, DataFr
     glinks = catalog.genre_film_work.join(
         ids("film_work").withColumnRenamed("id", "film_work_id"), "film_work_id", "left_anti"
     ).join(ids("genre").withColumnRenamed("id", "genre_id"), "genre_id", "left_anti")
+    # Films that lost a credit or a genre are stamped, so that the next sync rebuilds them.
+    lost = None
+    for entity, links in (("person", catalog.person_film_work), ("genre", catalog.genre_film_work)):
+        parents = gone.where(F.col("entity") == entity).select(F.col("id").alias(f"{entity}_id"), "deleted_at")
+        part = links.join(parents, f"{entity}_id").select(F.col("film_work_id").alias("id"), "deleted_at")
+        lost = part if lost is None else lost.unionByName(part)
+    films = stamp_films(films, lost.groupBy("id").agg(F.max("deleted_at").alias("stamp")))
     after = Catalog(films, people, genres, credits, glinks)
     counts = None
     for name, before in catalog.tables().items():
@@ -401,7 +427,13 @@ def apply_feed(
         logs[entity] = log
         untouched = rows.join(log.select("id"), "id", "left_anti")
         tables[entity] = untouched.unionByName(log.where("exists").select(*rows.columns))
-    removed = {e: logs[e].where(F.col("existed") & ~F.col("exists")).select("id") for e in ("film_work", "person", "genre")}
+    removed = {e: logs[e].where(~F.col("exists")).select("id", "changed_at") for e in ("film_work", "person", "genre")}
+    # Films that lose links because their person or genre is deleted are stamped as well.
+    link_changes = None
+    for entity in ("person", "genre"):
+        gone = removed[entity].withColumnRenamed("id", f"{entity}_id")
+        part = tables[f"{entity}_film_work"].join(gone, f"{entity}_id").select(F.col("film_work_id").alias("fid"), "changed_at")
+        link_changes = part if link_changes is None else link_changes.unionByName(part)
     credits = tables["person_film_work"].join(
         removed["film_work"].withColumnRenamed("id", "film_work_id"), "film_work_id", "left_anti"
     ).join(removed["person"].withColumnRenamed("id", "person_id"), "person_id", "left_anti")
@@ -409,7 +441,6 @@ def apply_feed(
         removed["film_work"].withColumnRenamed("id", "film_work_id"), "film_work_id", "left_anti"
     ).join(removed["genre"].withColumnRenamed("id", "genre_id"), "genre_id", "left_anti")
     # Films whose links changed are stamped so that the next sync sees them.
-    link_changes = None
     for entity in ("person_film_work", "genre_film_work"):
         log = logs[entity].where("touched")
         old = base[entity].select("id", F.col("film_work_id").alias("_old_film"))
@@ -417,7 +448,7 @@ def apply_feed(
             F.explode(F.array_compact(F.array(F.when(F.col("exists"), F.col("film_work_id")), F.col("_old_film")))).alias("fid"),
             "changed_at",
         )
-        link_changes = part if link_changes is None else link_changes.unionByName(part)
+        link_changes = link_changes.unionByName(part)
     stamps = link_changes.groupBy("fid").agg(F.max("changed_at").alias("_stamp"))
     films = tables["film_work"].join(stamps, F.col("id") == F.col("fid"), "left").select(
         *[

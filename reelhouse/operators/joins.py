@@ -25,7 +25,7 @@ def film_star_join(catalog: Catalog) -> DataFrame:
     link points to a missing one); repeated links under different ids stay
     separate rows.
     """
-    films = current_versions(catalog.film_work).select(F.col("id").alias("film_id"), "title")
+    films = current_versions(catalog.film_work, ["title"]).select(F.col("id").alias("film_id"), "title")
     people = unique_by_id(catalog.person).select(F.col("id").alias("person_id"), F.col("full_name").alias("person_name"))
     credits = (
         unique_rows(catalog.person_film_work)
@@ -60,7 +60,7 @@ def person_film_join(catalog: Catalog) -> DataFrame:
     links = unique_rows(catalog.person_film_work).select(
         "person_id", F.col("id").alias("link_id"), "role", F.col("film_work_id").alias("_film")
     )
-    films = current_versions(catalog.film_work).select(F.col("id").alias("_film"), "title", F.lit(True).alias("_exists"))
+    films = current_versions(catalog.film_work, ["title"]).select(F.col("id").alias("_film"), "title", F.lit(True).alias("_exists"))
     credited = people.join(links, "person_id").join(films, "_film", "left").select(
         "person_id", "full_name", "link_id", "role",
         F.when(F.col("_exists"), F.col("_film")).alias("film_id"), "title",

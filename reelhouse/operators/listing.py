@@ -30,6 +30,12 @@ from reelhouse.sources.catalog import Catalog
 PAGE_SIZE = 50
 
 
+def _names(chosen: Column) -> Column:
+    """Sorted names of the chosen credits; a person without a name stays as a NULL, at the end."""
+    people = F.collect_list(F.when(chosen, F.struct("full_name")))
+    return F.array_sort(F.transform(people, lambda person: person["full_name"]))
+
+
 def names_by_role(catalog: Catalog, role: str, film_ids: DataFrame | None = None) -> DataFrame:
     """Names credited in ``role`` on each current film, one per distinct link id.
 
@@ -43,7 +49,7 @@ def names_by_role(catalog: Catalog, role: str, film_ids: DataFrame | None = None
     names = (
         links.join(people, "person_id")
         .groupBy("film_work_id")
-        .agg(F.array_sort(F.collect_list("full_name")).alias("names"))
+        .agg(_names(F.lit(True)).alias("names"))
     )
     films = restrict_films(current_film_ids(catalog.film_work), film_ids)
     return films.join(names, films["id"] == names["film_work_id"], "left").select(
@@ -71,9 +77,9 @@ def movie_items(catalog: Catalog, film_ids: DataFrame | None = None) -> DataFram
         links.join(people, "person_id")
         .groupBy("film_work_id")
         .agg(
-            F.array_sort(F.collect_list(F.when(F.col("role") == "actor", F.col("full_name")))).alias("actors"),
-            F.array_sort(F.collect_list(F.when(F.col("role") == "director", F.col("full_name")))).alias("directors"),
-            F.array_sort(F.collect_list(F.when(F.col("role").isin(writers), F.col("full_name")))).alias("writers"),
+            _names(F.col("role") == "actor").alias("actors"),
+            _names(F.col("role") == "director").alias("directors"),
+            _names(F.col("role").isin(writers)).alias("writers"),
         )
     )
     genre = unique_by_id(catalog.genre).select(F.col("id").alias("genre_id"), "name")

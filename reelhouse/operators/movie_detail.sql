@@ -14,9 +14,9 @@ gl AS (SELECT DISTINCT * FROM genre_film_work),
 g AS (SELECT DISTINCT id, name FROM genre),
 credits AS (
   SELECT l.film_work_id AS id,
-    list(p.full_name ORDER BY p.full_name) FILTER (WHERE l.role = 'actor' AND p.full_name IS NOT NULL) AS actors,
-    list(p.full_name ORDER BY p.full_name) FILTER (WHERE l.role = 'director' AND p.full_name IS NOT NULL) AS directors,
-    list(p.full_name ORDER BY p.full_name) FILTER (WHERE l.role = 'scenarist' AND p.full_name IS NOT NULL) AS writers
+    list(p.full_name ORDER BY p.full_name) FILTER (WHERE l.role = 'actor') AS actors,
+    list(p.full_name ORDER BY p.full_name) FILTER (WHERE l.role = 'director') AS directors,
+    list(p.full_name ORDER BY p.full_name) FILTER (WHERE l.role = 'scenarist') AS writers
   FROM l JOIN p ON p.id = l.person_id GROUP BY l.film_work_id
 ),
 genres AS (

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators import documents as docs
 from reelhouse.operators import quality
+from reelhouse.operators.positions import with_positions
 from reelhouse.schemas import DOCUMENT_SCHEMAS, FILM_DOCUMENT_COLUMNS
 from reelhouse.sinks.store import VersionedStore, append_marks, stored_mark, upsert
 from reelhouse.sources.catalog import Catalog, scan_modified_since, ts_literal
@@ -113,9 +114,7 @@ def late_row_lookback(catalog: Catalog, mark: datetime, lookback: timedelta) ->
 
 def films_in_change_order(catalog: Catalog, film_ids: DataFrame) -> DataFrame:
     """Films of a pass ranked by their own last change (NULL last), then id."""
-    from reelhouse.operators.positions import with_positions
-
-    films = docs.current_versions(catalog.film_work).join(
+    films = docs.current_versions(catalog.film_work, []).join(
         film_ids.select(F.col(film_ids.columns[0]).alias("id")), "id", "left_semi"
     )
     ranked = with_positions(films.select("id", "modified"), [F.col("modified").asc_nulls_last(), F.col("id").asc()])
@@ -155,8 +154,13 @@ class IndexSync:
         bound: datetime | None,
         film_ids: DataFrame | None = None,
         deleted_films: DataFrame | None = None,
+        advance: bool = True,
     ) -> SyncResult:
-        """One pass over (mark, bound]; ``film_ids`` overrides the films to rebuild."""
+        """One pass over (mark, bound]; ``film_ids`` overrides the films to rebuild.
+
+        A rebuilt id whose new document is rejected loses its old one.  Without
+        ``advance`` the marks stay, for a pass that takes several steps.
+        """
         as_of = catalog_as_of(catalog, bound)
         full = mark is None
         if film_ids is None:
@@ -169,6 +173,7 @@ class IndexSync:
         # only those without any role are rejected here.
         people_out = people_out.where(F.array_contains("errors", "role_missing"))
         genre_docs = docs.genre_documents(as_of.genre)
+        rebuilt = {"movies": film_ids, "person": None, "genre": None}
         if not full:
             # A person's document lists their existing films, so people credited
             # on films that changed themselves are rebuilt too.
@@ -178,6 +183,7 @@ class IndexSync:
             )
             people_changed = changed_ids(catalog.person, mark, bound).unionByName(credited).distinct()
             genres_changed = changed_ids(catalog.genre, mark, bound)
+            rebuilt |= {"person": people_changed, "genre": genres_changed}
             people_docs = people_docs.join(people_changed, "id", "left_semi")
             people_out = people_out.join(people_changed, "id", "left_semi")
             genre_docs = genre_docs.join(genres_changed, "id", "left_semi")
@@ -201,6 +207,9 @@ class IndexSync:
 
         current = self.store.latest_versions()
         old = {name: self.store.read_version(current.get(name), DOCUMENT_SCHEMAS[name]) for name in SYNC_JOBS}
+        for name, ids in rebuilt.items():
+            if ids is not None:
+                old[name] = old[name].join(ids.select(F.col(ids.columns[0]).alias("id")), "id", "left_anti")
         self.store.publish_many(
             {
                 "movies": upsert(old["movies"], batch, deleted=deleted_films),
@@ -210,7 +219,8 @@ class IndexSync:
             current,
         )
         new_mark = next_watermark(catalog, mark, bound).first()["mark"]
-        append_marks(self.spark, self.marks_path, list(SYNC_JOBS), new_mark)
+        if advance:
+            append_marks(self.spark, self.marks_path, list(SYNC_JOBS), new_mark)
 
         sizes = (
             batch.select(F.lit("movies").alias("index"), F.lit(0).alias("rejected"))
@@ -254,8 +264,7 @@ def _pass_limit(catalog: Catalog, mark: datetime | None, bound: datetime, pass_s
     """The latest change time a pass of at most ``pass_size`` films may reach.
 
     Films are taken in the order of their earliest change in (mark, bound];
-    all changes at one instant go into the same pass, so a pass can exceed
-    ``pass_size`` only when one instant alone does.
+    when one instant alone changes more, the caller splits its films.
     """
     events = []
     as_of = catalog_as_of(catalog, bound)
@@ -281,22 +290,30 @@ def sync_until_caught_up(
     start_mark: datetime | None,
     bound: datetime,
     pass_size: int,
-    max_passes: int = 10_000,
 ) -> DataFrame:
     """Repeat passes, each advancing the stored mark, until one finds nothing.
 
+    No pass rebuilds more than ``pass_size`` films.  Where one instant changes
+    more, as when a prolific person is renamed, they are rebuilt in several
+    passes and the mark moves after the last.
+
     Resumes from the last stored mark when one exists; every pass writes its
     mark after its upserts, so stopping between passes loses nothing.
     """
     stored = sync.mark("movies")
     mark = stored if stored is not None else start_mark
-    for _ in range(max_passes):
+    while True:
         limit = _pass_limit(catalog, mark, bound, pass_size)
         if limit is None:
             if mark is None:
                 # Nothing has a change time; one full pass builds what exists.
                 sync.run_pass(catalog, None, bound)
             break
-        sync.run_pass(catalog, mark, limit)
+        films = changed_films(catalog, mark, limit).select("film_work_id")
+        films = with_positions(films, [F.col("film_work_id")]).checkpoint()
+        steps = max(-(-films.count() // pass_size), 1)
+        for step in range(steps):
+            part = films.where(F.ceil(F.col("position") / pass_size) == step + 1).select("film_work_id")
+            sync.run_pass(catalog, mark, limit, film_ids=part, advance=step == steps - 1)
         mark = limit
     return sync.index("movies").select(*FILM_DOCUMENT_COLUMNS)

@@ -12,7 +12,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -34,18 +36,31 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh folder is
-    made and registered as the checkpoint folder, so later calls agree.
+    When a local session names none, a fresh folder is made and registered as
+    the checkpoint folder, so later calls agree.  On a cluster each executor
+    would write to its own disk, so there the setting is required.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="reelhouse-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 
+def read_if_present(spark: SparkSession, schema: StructType | str, path: str, **options: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet; other faults are raised."""
+    try:
+        return spark.read.options(**options).schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A folder no earlier run used, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/reelhouse/{purpose}-{uuid.uuid4().hex}"

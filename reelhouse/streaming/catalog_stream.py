@@ -16,6 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.session import read_if_present
 from reelhouse.operators import documents as docs
 from reelhouse.operators import edits as edit_ops
 from reelhouse.schemas import ALL_SCHEMAS, CATALOG_SCHEMAS, FILM_DOCUMENT, FILM_DOCUMENT_COLUMNS
@@ -67,11 +68,8 @@ class StreamingIndexSync:
         tables = {}
         for name, schema in CATALOG_SCHEMAS.items():
             path = table_path(self.received, name)
-            try:
-                df = self.spark.read.option("basePath", path).schema(schema).parquet(f"{path}/batch=*")
-                tables[name] = df.select(*schema.fieldNames())
-            except Exception:
-                tables[name] = self.spark.createDataFrame([], schema)
+            df = read_if_present(self.spark, schema, f"{path}/batch=*", basePath=path)
+            tables[name] = self.spark.createDataFrame([], schema) if df is None else df.select(*schema.fieldNames())
         return Catalog(**tables)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -194,11 +192,9 @@ def streaming_alerts(spark: SparkSession, root: str, work: str, today: date) ->
 
     def process(batch: DataFrame, batch_id: int) -> None:
         found = edit_ops.premiere_alerts(edit_ops.parse_edit_payloads(batch), today).dropDuplicates(["edit_id"])
-        try:
-            seen = spark.read.schema(schema).parquet(alerts_path)
+        seen = read_if_present(spark, schema, alerts_path)
+        if seen is not None:
             found = found.join(seen.select("edit_id"), "edit_id", "left_anti")
-        except Exception:
-            pass
         staged = f"{work.rstrip('/')}/staged/batch={batch_id}-{uuid.uuid4().hex}"
         found.write.mode("overwrite").parquet(staged)
         spark.read.schema(schema).parquet(staged).write.mode("append").parquet(alerts_path)
