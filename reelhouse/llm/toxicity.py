@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from reelhouse.llm import text_arrays
 from reelhouse.llm.logistic import fit
 
-LABELLED_ROWS = 20_000
+LABELLED_ROWS = 10_000
 FEATURES = 600
 FOLDS = 3
 STEM_BYTES = 5
@@ -39,8 +39,7 @@ def features(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     words, stems = text_arrays.span_hashes(raw, starts, ends, np.minimum(ends, starts + STEM_BYTES))
     between = np.flatnonzero(owner[1:] == owner[:-1])
     (gaps,) = text_arrays.span_hashes(raw, ends[between], starts[between + 1])
-    # The lowest bits tell the three kinds apart.
-    found = np.concatenate((words << np.uint64(2), stems << np.uint64(2) | np.uint64(1), gaps << np.uint64(2) | np.uint64(2)))
+    found = (np.concatenate((words, stems, gaps)) >> np.uint64(32)).astype(np.uint32)
     return found, np.concatenate((owner, owner, owner[between]))
 
 
@@ -99,7 +98,7 @@ def train(
                 new[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
                 ends = np.searchsorted(owner[new], np.arange(part.num_rows + 1)).astype(np.int32)
                 values = pa.BinaryArray.from_buffers(
-                    pa.binary(), part.num_rows, [None, pa.py_buffer(ends * 8), pa.py_buffer(found[new].tobytes())]
+                    pa.binary(), part.num_rows, [None, pa.py_buffer(ends * 4), pa.py_buffer(found[new].tobytes())]
                 )
                 yield pa.RecordBatch.from_arrays(
                     [part.column(key), *(part.column(name).cast("double") for name in categories), values],
@@ -110,12 +109,17 @@ def train(
     schema = f"`{key}` {kind}, " + ", ".join(f"`{name}` double" for name in categories) + ", features binary"
     table = rows.select(key, *categories, text).mapInArrow(extract, schema).toArrow()
     if not table.num_rows:
-        return Chain(tuple(categories), np.empty(0, np.uint64), np.zeros((len(categories), len(categories))))
+        return Chain(tuple(categories), np.empty(0, np.uint32), np.zeros((len(categories), len(categories))))
     table = table.sort_by(key)
-    found = [np.frombuffer(cell, np.uint64) for cell in table.column("features").to_pylist()]
+    found = [np.frombuffer(cell, np.uint32) for cell in table.column("features").to_pylist()]
     labels = np.column_stack([table.column(name).to_numpy() > 0 for name in categories]).astype(np.float32)
-    keys, at = np.unique(np.concatenate(found), return_inverse=True)
-    owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
+    flat = np.concatenate(found)
+    keys, counts = np.unique(flat, return_counts=True)
+    keys = keys[counts > 1]  # a feature of one row says nothing about others
+    owner = np.repeat(np.arange(len(found), dtype=np.int32), [len(x) for x in found])
+    at = np.minimum(np.searchsorted(keys, flat), max(len(keys) - 1, 0)).astype(np.int32)
+    known = keys[at] == flat if len(keys) else np.zeros(len(flat), bool)
+    at, owner = at[known], owner[known]
     telling = np.zeros(len(keys))
     for y in labels.T:
         if 0 < y.sum() < len(y):
