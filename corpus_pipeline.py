@@ -15,18 +15,21 @@ from reelhouse.llm import jobs, language, mixing, pieces, similar_documents, tox
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no recognisable language; fill in missing languages."""
+    jobs.configure(spark)
     found = language.identify(docs, language.learn_profiles(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
+    jobs.configure(spark)
     scored = toxicity.score(docs, jobs.toxicity_chain(spark, sf_dir))
     return scored.where(F.col("p_toxic") < jobs.TOXIC_FROM).select(docs.columns)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near copies, directly or through others, keep the document with the smallest id."""
+    jobs.configure(spark)
     classes = similar_documents.similarity_classes(docs)
     extra = classes.where("component_id <> doc_id").select("doc_id").distinct().checkpoint()
     small = extra.count() <= similar_documents.BROADCAST_ROWS
@@ -35,11 +38,13 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents so that large sources weigh less while languages and topics keep their shares."""
+    jobs.configure(spark)
     return mixing.mix(jobs.with_mixing_columns(docs), jobs.MIXTURE, "n_tokens").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn texts into SentencePiece ids."""
+    jobs.configure(spark)
     encoded = pieces.encode(docs, jobs.tokenizer_file("piece_bpe_32k.model"))
     return encoded.select("doc_id", "lang", "source", F.size("pieces").cast("long").alias("n_pieces"), "pieces")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm import fingerprints, language, main_text, mixing, pieces, similar_documents, similar_vectors, token_counts, toxicity, warc
 
+BATCH_ROWS = "500"
 TOXICITY_CATEGORIES = ("low_quality", "toxic")
 TOXIC_FROM = 0.5
 TOKEN_LIMIT = 1024
@@ -26,7 +27,13 @@ NEIGHBOURS = 5
 CAPTURE_DATE = "2026-01-01T00:00:00Z"
 
 
+def configure(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches: they are long, and every task holds a batch on both sides."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    configure(spark)
     return spark.read.parquet(f"{path}/{name}.parquet")
 
 

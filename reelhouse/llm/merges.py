@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Container, Mapping
 
 NEVER = float("inf")
+REMEMBERED_PAIRS = 300_000
 
 
 class Neighbours:
@@ -48,6 +49,8 @@ class Neighbours:
         """Whether the encoding of ``left + right`` is those two pieces."""
         answer = self._kept.get((left, right))
         if answer is None:
+            if len(self._kept) >= REMEMBERED_PAIRS:
+                self._kept.clear()
             answer = self._kept[left, right] = self._follow(self._edge(left, 1), self._edge(right, 0))
         return answer
 

@@ -33,7 +33,7 @@ PERCENT = 80
 # A shingle in at least this share of all documents is frequent, so at most (mean set size / share) are.
 FREQUENT_SHARE = 1 / 1000
 COUNTED_BYTES = 10 << 20
-DOCUMENTS_PER_PART = 20_000
+DOCUMENTS_PER_PART = 12_000
 BLOCK = 4096
 BROADCAST_ROWS = 500_000
 _FACTORS = np.random.default_rng(9).integers(1 << 62, 1 << 63, WORDS, dtype=np.uint64) | np.uint64(1)
