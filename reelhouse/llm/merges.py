@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Container, Mapping
 
 NEVER = float("inf")
-REMEMBERED_PAIRS = 300_000
+REMEMBERED_PAIRS = 150_000
 
 
 class Neighbours:

@@ -112,7 +112,7 @@ class PieceTransducer:
         self._forget()
 
     def _forget(self) -> None:
-        self.words = text_arrays.Remembered(21)
+        self.words = text_arrays.Remembered(20)
         self.paths, self.used = np.zeros(1 << 20, np.int32), 0
 
     def shortest_path(self, word: str) -> list[int]:

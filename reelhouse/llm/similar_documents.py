@@ -196,21 +196,21 @@ def _near_in_part(table: pa.Table) -> pa.Table:
     """Links between sets that share an entry of this part and have close sketches."""
 
     def column(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+        return np.frombuffer(b"".join(cell.as_buffer() for cell in table.column(name)), kind)
 
+    pa.default_memory_pool().release_unused()
     ids, sizes, keys = column("ids", np.int64), column("sizes", np.int64), column("keys", np.uint64)
     owner = column("owners", np.int64) + np.repeat(
         np.cumsum([0, *(len(x) // 8 for x in table.column("ids").to_pylist())])[:-1], [len(x) // 8 for x in table.column("owners").to_pylist()]
     )
+    entries, sketches = column("entries", np.uint64), Sketches(sizes, column("sketches", np.uint64))
     trees = Trees(len(ids))
     order = np.lexsort((ids, keys))
     first = order[np.searchsorted(keys[order], keys)]  # of equal sets only the one with the smallest id is compared
-    entries = column("entries", np.uint64)
     own = first[owner] == owner
     entries, owner = entries[own], owner[own]
     order = np.argsort(entries, kind="stable")
     entries, owner = entries[order], owner[order]
-    sketches = Sketches(sizes, column("sketches", np.uint64))
     cuts = np.flatnonzero(np.concatenate(([True], entries[1:] != entries[:-1]))) if len(entries) else np.empty(0, np.int64)
     counts = np.diff(np.append(cuts, len(entries)))
     few = np.repeat(counts <= 8, counts)
