@@ -9,10 +9,13 @@ list is extended and holds pairs of them instead: frequent shingles fall into
 small classes, and of n in a class all but one can be relied on to form a
 common pair.  Which shingles count as frequent only matters for speed.
 
-Documents that share an entry are compared by a bit sketch whose distance
-never exceeds that of the sets, which leaves clusters of documents that are
-similar or nearly so.  Within clusters, whole sets are compared.  All steps
-pass on spanning trees of the links found, never all pairs.
+Most entries are listed by one document only and end there.  Documents that
+share an entry form a group named by the first of them, so that near copies,
+which share most of their entries, meet in few groups.  Within groups they are
+compared by a bit sketch whose distance never exceeds that of the sets, which
+leaves clusters of documents that are similar or nearly so.  Within clusters,
+whole sets are compared.  All steps pass on spanning trees of the links found,
+never all pairs.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from reelhouse import session
 from reelhouse.llm import text_arrays
@@ -192,41 +196,49 @@ class Sketches:
         return good
 
 
-def _near_in_part(table: pa.Table) -> pa.Table:
-    """Links between sets that share an entry of this part and have close sketches."""
+def _sharing(table: pa.Table) -> pa.Table:
+    """The documents of this part that share entries: each with the smallest id that an entry brings it together with.
+
+    Of equal sets only the one with the smallest id is listed.
+    """
 
     def column(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(cell.as_buffer() for cell in table.column(name)), kind)
 
     pa.default_memory_pool().release_unused()
-    ids, sizes, keys = column("ids", np.int64), column("sizes", np.int64), column("keys", np.uint64)
-    owner = column("owners", np.int64) + np.repeat(
-        np.cumsum([0, *(len(x) // 8 for x in table.column("ids").to_pylist())])[:-1], [len(x) // 8 for x in table.column("owners").to_pylist()]
-    )
-    entries, sketches = column("entries", np.uint64), Sketches(sizes, column("sketches", np.uint64))
-    trees = Trees(len(ids))
+    ids, keys, counts = column("ids", np.int64), column("keys", np.uint64), column("counts", np.int32)
     order = np.lexsort((ids, keys))
-    first = order[np.searchsorted(keys[order], keys)]  # of equal sets only the one with the smallest id is compared
-    own = first[owner] == owner
-    entries, owner = entries[own], owner[own]
+    single = np.zeros(len(ids), bool)
+    single[order] = np.append(True, np.diff(keys[order]) != 0)[: len(ids)]
+    listed = np.repeat(single, counts)
+    entries, holders = column("entries", np.uint64)[listed], np.repeat(ids[single], counts[single])
     order = np.argsort(entries, kind="stable")
-    entries, owner = entries[order], owner[order]
-    cuts = np.flatnonzero(np.concatenate(([True], entries[1:] != entries[:-1]))) if len(entries) else np.empty(0, np.int64)
-    counts = np.diff(np.append(cuts, len(entries)))
-    few = np.repeat(counts <= 8, counts)
-    for step in range(1, 8):
-        same = np.flatnonzero(few[step:] & (entries[step:] == entries[: max(len(entries) - step, 0)]))
-        pairs = np.unique(np.sort(np.column_stack((owner[same], owner[same + step])), axis=1), axis=0)
-        for start in range(0, len(pairs), 1 << 18):
-            a, b = pairs[start : start + (1 << 18)].T
-            good = sketches.near(a, b)
-            for x, y in zip(a[good].tolist(), b[good].tolist()):
-                trees.join(x, y)
-    for start, count in zip(cuts[counts > 8].tolist(), counts[counts > 8].tolist()):
-        left = np.unique(owner[start : start + count])
-        roots = np.array([trees.root(k) for k in left.tolist()])
-        if (roots == roots[0]).all():
-            continue
+    entries, holders = entries[order], holders[order]
+    starts = np.flatnonzero(np.append(True, entries[1:] != entries[:-1])[: len(entries)])
+    sizes = np.diff(np.append(starts, len(entries)))
+    firsts = np.minimum.reduceat(holders, starts) if len(starts) else holders
+    shared = np.repeat(sizes > 1, sizes)
+    firsts, holders = np.repeat(firsts[sizes > 1], sizes[sizes > 1]), holders[shared]
+    order = np.lexsort((holders, firsts))
+    firsts, holders = firsts[order], holders[order]
+    new = np.append(True, (firsts[1:] != firsts[:-1]) | (holders[1:] != holders[:-1]))[: len(firsts)]
+    return pa.table({"cluster": firsts[new], "id": holders[new]})
+
+
+def _near_in_groups(table: pa.Table) -> pa.Table:
+    """Spanning trees of the links between documents of a group whose sketches are close."""
+    table = table.sort_by([("cluster", "ascending"), ("id", "ascending")])
+    ids, clusters = table.column("id").to_numpy(), table.column("cluster").to_numpy()
+    sketches = Sketches(table.column("size").to_numpy(), np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64))
+    trees = Trees(len(ids))
+    starts = np.flatnonzero(np.append(True, clusters[1:] != clusters[:-1]))
+    counts = np.diff(np.append(starts, len(ids)))
+    pairs = starts[counts == 2]
+    for at in np.split(pairs, range(BLOCK, len(pairs), BLOCK)):
+        for k in at[sketches.near(at, at + 1)].tolist():
+            trees.join(k, k + 1)
+    for start, count in zip(starts[counts > 2].tolist(), counts[counts > 2].tolist()):
+        left = np.arange(start, start + count)
         waiting: list[int] = []
         while len(left):  # walk from set to near set; each is reached once
             if not waiting:
@@ -294,6 +306,14 @@ def similarity_classes(documents: DataFrame, key: str = "doc_id", text: str = "t
     frequent = spark.sparkContext.broadcast(frequent_shingles(rows, "text"))
     parts = max(8, -(-rows.count() // DOCUMENTS_PER_PART))
 
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_arrays.slices(batch, "text"):
+                tokens, offsets = shingles(part.column("text"))
+                sets = np.split(tokens, offsets[1:-1])
+                cells = [pa.array(_keys(tokens, offsets).view(np.int64)), pa.array([_sketch(x).tobytes() for x in sets], pa.binary())]
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(offsets)), *cells], ["id", "size", "set", "sketch"])
+
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = frequent.value
         for batch in batches:
@@ -301,65 +321,69 @@ def similarity_classes(documents: DataFrame, key: str = "doc_id", text: str = "t
                 tokens, offsets = shingles(part.column("text"))
                 at = np.minimum(np.searchsorted(often, tokens), max(len(often) - 1, 0))
                 known = often[at] == tokens if len(often) else np.zeros(len(tokens), bool)
-                ids = part.column("id").fill_null(-1).to_numpy()
-                sizes = np.diff(offsets)
-                keys = np.array([x.sum() for x in np.split(text_arrays.mix(tokens), offsets[1:-1])], np.uint64)
-                yield _packed(-1, ids, sizes, keys)
-                some = np.flatnonzero((sizes > 0) & part.column("id").is_valid().to_numpy(zero_copy_only=False))
-                spans = [slice(offsets[k], offsets[k + 1]) for k in some.tolist()]
-                sketches = [_sketch(tokens[span]) for span in spans]
+                ids, keys = part.column("id").to_numpy(), _keys(tokens, offsets)
+                spans = [slice(a, b) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
                 entries = [signature(tokens[span], known[span]) for span in spans]
-                owner = np.repeat(np.arange(len(some)), [len(x) for x in entries])
-                entries = np.concatenate(entries) if entries else np.empty(0, np.uint64)
+                owner = np.repeat(np.arange(len(ids)), [len(x) for x in entries])
+                entries = np.concatenate(entries)
                 where = (entries >> np.uint64(20)) % np.uint64(parts)
                 for p in range(parts):
                     chosen = where == p
-                    present, numbers = np.unique(owner[chosen], return_inverse=True)
-                    if len(present):
-                        own = some[present]
-                        words = np.concatenate([sketches[k] for k in present.tolist()])
-                        yield _packed(p, ids[own], sizes[own], keys[own], words, entries[chosen], numbers)
-
-    names = ("ids", "sizes", "keys", "sketches", "entries", "owners")
-    packed = rows.mapInArrow(list_entries, "part int, " + ", ".join(f"{name} binary" for name in names))
-    folder = session.new_work_dir(spark, "shingles")
-    packed.write.parquet(folder)
-    packed = spark.read.parquet(folder)
-    link = "a long, b long"
-    near = packed.where("part >= 0").groupBy("part").applyInArrow(_near_in_part, link)
-    clusters = components(near).checkpoint()
-    sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    clusters = clusters.join(sizes, "component").select("id", F.col("component").alias("cluster"), "n")
-    links = _exact_links(rows, clusters, clusters.count())
-    found = components(links).checkpoint()
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for cells in zip(*(batch.column(name) for name in names[:3])):
-                ids, sizes, keys = (np.frombuffer(cell.as_py(), np.int64) for cell in cells)
-                yield pa.RecordBatch.from_arrays([pa.array(ids, mask=ids < 0), pa.array(sizes), pa.array(keys)], ["id", "size", "set"])
+                    own, counts = np.unique(owner[chosen], return_counts=True)
+                    if len(own):
+                        cells = (ids[own], keys[own], counts.astype(np.int32), entries[chosen])
+                        arrays = [pa.array([p], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in cells)]
+                        yield pa.RecordBatch.from_arrays(arrays, ["part", "ids", "keys", "counts", "entries"])
+
+    folder = session.new_work_dir(spark, "sketches")
+    rows.mapInArrow(describe, "id long, size long, set long, sketch binary").write.parquet(folder)
+    sets = spark.read.parquet(folder)
+    entries = rows.where("id is not null and text is not null").mapInArrow(
+        list_entries, "part int, ids binary, keys binary, counts binary, entries binary"
+    )
+    groups = entries.groupBy("part").applyInArrow(_sharing, "cluster long, id long").distinct().checkpoint()
+    groups = _sized(groups).join(sets.select("id", "size", "sketch"), "id")
+    near = _by_block(groups, groups.count()).applyInArrow(_near_in_groups, "a long, b long")
+    clusters = _sized(components(near).select("id", F.col("component").alias("cluster")).checkpoint())
+    found = components(_exact_links(rows, clusters, clusters.count())).checkpoint()
 
-    sets = packed.where("part < 0").select(*names[:3]).mapInArrow(unpack, "id long, size long, set long")
+    sets = sets.drop("sketch")
     copies = sets.where("size > 0 and id is not null").groupBy("set", "size").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
     # A set may belong to any number of documents, so they are spread over several tasks.
     copies = copies.where("n > 1").drop("n").withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(15))))
     sets = sets.withColumn("spread", F.pmod(F.xxhash64("id"), F.lit(16)).cast("int")).join(copies, ["set", "size", "spread"], "left")
-    sets = sets.withColumn("first", F.coalesce("first", "id"))
+    sets = sets.withColumn("first", F.when(F.col("id").isNotNull(), F.coalesce("first", "id")))
     sets = sets.join(found.withColumnRenamed("id", "first"), "first", "left")
     return sets.select(F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))
 
 
-def _packed(part: int, *arrays: np.ndarray) -> pa.RecordBatch:
-    cells = [pa.array([x.tobytes()], pa.binary()) for x in arrays] + [pa.nulls(1, pa.binary())] * (6 - len(arrays))
-    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *cells], ["part", "ids", "sizes", "keys", "sketches", "entries", "owners"])
+def _keys(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A hash of each whole set."""
+    return np.array([x.sum() for x in np.split(text_arrays.mix(tokens), offsets[1:-1])], np.uint64)
 
 
-def _exact_links(rows: DataFrame, clusters: DataFrame, n: int) -> DataFrame:
-    """Spanning trees of the exact links within clusters.
+def _sized(clusters: DataFrame) -> DataFrame:
+    """Add ``n``, the number of documents in a cluster."""
+    return clusters.join(clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")), "cluster")
+
+
+def _by_block(members: DataFrame, n: int) -> GroupedData:
+    """Deal ``n`` members of clusters out so that each two of a cluster meet in a task.
 
     Small clusters share tasks.  A cluster of more than ``BLOCK`` documents is
     cut into blocks, and each two of its blocks are compared in a task.
     """
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    members = members.withColumns({"_blocks": blocks, "_own": own})
+    members = members.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    bucket = F.when(F.col("_blocks") > 1, F.col("cluster")).otherwise(-1 - F.pmod(F.xxhash64("cluster"), F.lit(max(8, n // BLOCK))))
+    members = members.withColumns({"bucket": bucket, "low": F.least("_own", "_other"), "high": F.greatest("_own", "_other")})
+    return members.drop("n", "_blocks", "_own", "_other").groupBy("bucket", "low", "high")
+
+
+def _exact_links(rows: DataFrame, clusters: DataFrame, n: int) -> DataFrame:
+    """Spanning trees of the exact links within clusters."""
     rows = rows.join(F.broadcast(clusters) if n <= BROADCAST_ROWS else clusters, "id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -370,11 +394,4 @@ def _exact_links(rows: DataFrame, clusters: DataFrame, n: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*(part.column(name) for name in ("id", "cluster", "n")), cells], ["id", "cluster", "n", "shingles"])
 
     sets = rows.select("id", "cluster", "n", "text").mapInArrow(cut, "id long, cluster long, n long, shingles binary")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    sets = sets.withColumns({"_blocks": blocks, "_own": own})
-    other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    sets = sets.withColumn("_other", other)
-    bucket = F.when(F.col("_blocks") > 1, F.col("cluster")).otherwise(-1 - F.pmod(F.xxhash64("cluster"), F.lit(max(8, n // BLOCK))))
-    sets = sets.select("id", "cluster", "shingles", bucket.alias("bucket"), F.least("_own", "_other").alias("low"), F.greatest("_own", "_other").alias("high"))
-    return sets.groupBy("bucket", "low", "high").applyInArrow(_linked_in_clusters, "a long, b long")
+    return _by_block(sets, n).applyInArrow(_linked_in_clusters, "a long, b long")
