@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from reelhouse.llm import merges, text_arrays
 
 MARK = "▁"
+SLICE_BYTES = 1 << 18
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 UNIGRAM, BPE = 1, 2
 
@@ -224,7 +225,7 @@ def encode(documents: DataFrame, model: str, text: str = "text", name: str = "pi
         for batch in batches:
             table = pa.RecordBatch.from_arrays([batch.fill_null("")], ["text"])
             found = []
-            for part in text_arrays.slices(table, "text"):
+            for part in text_arrays.slices(table, "text", SLICE_BYTES):
                 ids, offsets = transducer.encode(part.column("text").to_pylist())
                 found.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)))
             yield pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))

@@ -205,7 +205,7 @@ def _sharing(table: pa.Table) -> pa.Table:
     def column(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(cell.as_buffer() for cell in table.column(name)), kind)
 
-    pa.default_memory_pool().release_unused()
+    text_arrays.release()
     ids, keys, counts = column("ids", np.int64), column("keys", np.uint64), column("counts", np.int32)
     order = np.lexsort((ids, keys))
     single = np.zeros(len(ids), bool)
@@ -227,6 +227,7 @@ def _sharing(table: pa.Table) -> pa.Table:
 
 def _near_in_groups(table: pa.Table) -> pa.Table:
     """Spanning trees of the links between documents of a group whose sketches are close."""
+    text_arrays.release()
     table = table.sort_by([("cluster", "ascending"), ("id", "ascending")])
     ids, clusters = table.column("id").to_numpy(), table.column("cluster").to_numpy()
     sketches = Sketches(table.column("size").to_numpy(), np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64))
@@ -280,6 +281,7 @@ def linked(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
 
 
 def _linked_in_clusters(table: pa.Table) -> pa.Table:
+    text_arrays.release()
     table = table.sort_by([("cluster", "ascending"), ("id", "ascending")])
     ids, clusters = table.column("id").to_numpy(), table.column("cluster").to_numpy()
     sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]

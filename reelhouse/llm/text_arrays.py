@@ -6,6 +6,7 @@ passes over the bytes, so no Python object is made per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -13,12 +14,21 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the C library may lack it
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
 
 
+def release() -> None:
+    """Give freed memory back to the system: Python workers stay alive between stages and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``limit`` bytes of text (one row at least)."""
+    release()
     if batch.num_rows == 0:
         return
     offsets = np.frombuffer(batch.column(column).buffers()[1], dtype=np.int32)
@@ -29,6 +39,7 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         end = min(max(end, start + 1), batch.num_rows)
         yield batch.slice(start, end - start)
         start = end
+    release()
 
 
 def utf8(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
