@@ -100,8 +100,10 @@ def pick_director(spark: SparkSession, path: str) -> DataFrame:
 
 
 def person_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One search document per credited person."""
-    return docs.person_documents(_catalog(spark, path))
+    """One search document per credited person; people without a document go to a rejects table."""
+    catalog = _catalog(spark, path)
+    docs.person_rejects(catalog).write.parquet(session.new_work_dir(spark, "person-rejects"))
+    return docs.person_documents(catalog)
 
 
 def person_rejects(spark: SparkSession, path: str) -> DataFrame:
