@@ -37,7 +37,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that large sources weigh less while languages and topics keep their shares."""
+    """Drop or repeat documents so that large sources weigh less while languages and topics keep their shares."""
     jobs.configure(spark)
     return mixing.mix(jobs.with_mixing_columns(docs), jobs.MIXTURE, "n_tokens").select(docs.columns)
 

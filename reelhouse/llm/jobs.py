@@ -92,7 +92,7 @@ def with_mixing_columns(documents: DataFrame) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, path: str) -> DataFrame:
-    """A sample of the documents with evened-out sources and unchanged shares of languages and topics."""
+    """The documents, dropped or repeated so that sources are evened out and languages and topics keep their shares."""
     documents = _table(spark, path, "documents").select("doc_id", "source", "lang", "text")
     return mixing.mix(with_mixing_columns(documents).drop("text"), MIXTURE, "n_tokens")
 

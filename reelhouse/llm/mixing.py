@@ -3,8 +3,8 @@
 Token counts are summed for every combination of source, language and topic.
 Raking then scales these cells, one dimension after the other, until the sums
 along each dimension have the wanted proportions; what it leaves alone is how
-the dimensions go together.  Documents are sampled with the probabilities that
-turn the present counts into the raked ones.
+the dimensions go together.  Documents are then dropped or repeated at the rates
+that turn the present counts into the raked ones.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from reelhouse.session import checkpoint_root
 TOLERANCE = 1e-4
 SWEEPS_PER_CHECK = 4
 BROADCAST_CELLS = 100_000
-KEPT_WHOLE = 0.5
 
 
 def rake(cells: DataFrame, weight: str, targets: Mapping[str, Column], tolerance: float = TOLERANCE) -> DataFrame:
@@ -59,29 +58,33 @@ def mix(
     tokens: str,
     key: str = "doc_id",
     seed: int = 0,
-    probability: str = "probability",
+    rate: str = "rate",
 ) -> DataFrame:
     """Sample documents so that their tokens have the tempered proportions in every dimension of ``powers``.
 
-    The kinds of document that are rarest, compared to what is wanted, and hold
-    ``KEPT_WHOLE`` of all tokens are kept whole, as no document is repeated;
-    others are kept with the ``probability`` added to each row.  A row's fate
-    depends on its key and ``seed`` alone, so a repeated task or run draws the
-    same sample and rows with equal keys stay or go together.  Documents
-    without tokens (null or 0) have no weight to calibrate and are kept.
+    The sample has about as many tokens as ``documents``.  Each row gets the
+    ``rate`` of its kind, which is how many copies of it are expected: the whole
+    part is certain, one more is drawn for the rest.  So documents of kinds that
+    are rarer than wanted are repeated, and others are kept with a probability.
+    A row's fate depends on its key and ``seed`` alone, so a repeated task or run
+    draws the same sample and rows with equal keys stay or go together.
+    Documents without tokens (null or 0) have no weight to calibrate and are
+    kept once.
     """
     dimensions = [*powers]
     cells = documents.where(F.col(tokens) > 0).groupBy(*dimensions).agg(F.sum(tokens).alias("_tokens"))
     cells, targets = tempered(cells, "_tokens", powers)
     cells = rake(cells.checkpoint(), "_tokens", targets)
-    rate = F.col("raked") / F.col("_tokens")
-    highest, n = cells.agg(F.percentile(rate, F.lit(1 - KEPT_WHOLE), F.col("_tokens")), F.count(F.lit(1))).first()
-    rates = cells.select(*(F.col(name).alias(f"_{name}") for name in dimensions), F.least(rate / F.lit(highest), F.lit(1.0)).alias("_rate"))
+    scale, n = cells.agg(F.sum("_tokens") / F.sum("raked"), F.count(F.lit(1))).first()
+    wanted = F.col("raked") / F.col("_tokens") * F.lit(scale)
+    rates = cells.select(*(F.col(name).alias(f"_{name}") for name in dimensions), wanted.alias("_rate"))
     same = reduce(Column.__and__, (F.col(name).eqNullSafe(F.col(f"_{name}")) for name in dimensions))
     drawn = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(seed)), 11) / F.lit(float(1 << 53))
-    kept = documents.join(F.broadcast(rates) if n <= BROADCAST_CELLS else rates, same, "left")
-    kept = kept.withColumn(probability, F.when(F.col(tokens) > 0, F.col("_rate")).otherwise(1.0))
-    return kept.where(drawn < F.col(probability)).drop("_rate", *(f"_{name}" for name in dimensions))
+    found = documents.join(F.broadcast(rates) if n <= BROADCAST_CELLS else rates, same, "left")
+    found = found.withColumn(rate, F.when(F.col(tokens) > 0, F.col("_rate")).otherwise(1.0))
+    copies = F.floor(rate) + (drawn < F.col(rate) - F.floor(rate)).cast("int")
+    found = found.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
+    return found.drop("_copy", "_rate", *(f"_{name}" for name in dimensions))
 
 
 def topic(text: Column, rules: Mapping[str, str], default: str) -> Column:

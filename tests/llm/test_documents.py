@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -104,3 +105,24 @@ def test_mixing_draws_the_same_sample_again(spark):
     first = mixing.mix(rows, {"source": 0.5}, "n")
     assert sorted(first.collect()) == sorted(mixing.mix(rows.repartition(7), {"source": 0.5}, "n").collect())
     assert first.count() > 3000 and mixing.mix(rows.limit(0), {"source": 0.5}, "n").count() == 0
+
+
+def test_mixed_tokens_have_the_wanted_sums_in_every_dimension(spark):
+    # One source holds over half of all tokens, the smallest under a hundredth.
+    sizes = {"huge": 11_000, "large": 6_000, "small": 2_800, "tiny": 200}
+    sources = [name for name, n in sizes.items() for _ in range(n)]
+    rows = [(k, name, "x" if k % 10 < (8 if name == "huge" else 5) else None, 5 + k % 7) for k, name in enumerate(sources)]
+    table = spark.createDataFrame([*rows, (-1, "tiny", "x", 0)], "doc_id long, source string, lang string, n long")
+    powers = {"source": 0.5, "lang": 1.0}
+    mixed = mixing.mix(table, powers, "n").collect()
+    assert sum(r.doc_id == -1 for r in mixed) == 1
+    for at, (name, power) in enumerate(powers.items(), 1):
+        before, after = Counter(), Counter()
+        for row in rows:
+            before[row[at]] += row[3]
+        for row in mixed:
+            after[row[name]] += row.n
+        whole = sum(n**power for n in before.values())
+        for value, n in before.items():
+            assert abs(after[value] / after.total() - n**power / whole) < 0.01
+    assert abs(after.total() / before.total() - 1) < 0.02
