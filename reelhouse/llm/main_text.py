@@ -5,6 +5,9 @@ for being called content and one for being called boilerplate; these are the
 capacities to the two terminals of a graph.  Blocks that follow each other and
 blocks under the same parent element are joined by edges, so splitting them
 costs something too.  The minimum cut is the cheapest labelling overall.
+
+What elements and their names hint at (an article, a sidebar) is a feature of
+the classifier like the length of the text.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 import html as entities
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,12 +27,10 @@ from pyspark.sql import functions as F
 from reelhouse.llm.logistic import fit
 
 SAMPLE_PAGES = 300
-NEXT_EDGE = 1.0
-PARENT_EDGE = 1.0
-# What the markup itself says outweighs any text and any neighbours; an opposite text only halves "content".
-SAID_BOILERPLATE, SAID_CONTENT = -12.0, 6.0
-TEXT_LIMIT = 3.0
-DEFAULT_WEIGHTS = (2.0, -4.0, 1.0, 1.5, -2.5)
+LEAST_BLOCKS = 500
+NEXT_EDGE = 0.5
+PARENT_EDGE = 0.5
+DEFAULT_WEIGHTS = (2.0, -4.0, 1.0, 1.5, 5.0, -6.0, -2.5)
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|canvas|head|select|textarea|button)\b.*?(?:</\1\s*>|\Z)"
@@ -45,49 +46,80 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 REPEATED = {"li", "dt", "dd", "tr", "td", "th", "option"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog"}
-CONTENT_TAGS = {"article", "main"}
+# Names such as "no-sidebar" and "has-sidebar" describe the layout around the main text.
 BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:nav\w*|menu\w*|footer\w*|(?:site|page|top)[_-]?header|masthead|side-?bar\w*|ads?|advert\w*|banner\w*|sponsor\w*"
+    r"(?:^|\s|(?<!\bno)(?<!\bhas)(?<!\bwith)(?<!\bwithout)[_-])(?:nav\w*|menu\w*|footer\w*|(?:site|page|top)[_-]?header|masthead|side-?bar\w*|ads?|advert\w*|banner\w*|sponsor\w*"
     r"|promo\w*|cookie\w*|consent\w*|gdpr|notice\w*|popup\w*|modal\w*|newsletter\w*|subscri\w*|sign-?up|login|share\w*|social\w*"
     r"|related\w*|recommend\w*|comments?|comment-?\w*|disqus\w*|repl(?:y|ies)|breadcrumb\w*|pagination|pager|widget\w*|toolbar"
     r"|copyright|navigation|contentinfo|complementary|search|alert)(?=$|[\s_-])",
     re.I,
 )
+# Posts and teasers are often marked as articles too, without being the page's own.
+LISTED_NAMES = re.compile(r"(?:^|[\s_-])(?:related\w*|recommend\w*|comments?|disqus\w*|repl(?:y|ies))(?=$|[\s_-])", re.I)
+
+
+@dataclass(frozen=True)
+class Hint:
+    """What an element's tag or names say about the text inside."""
+
+    element: int
+    content: bool
+    listed: bool = False
+    may_wrap: bool = False  # some pages have all their text in such an element
 
 
 @dataclass
 class Block:
-    """A run of text between block-level tags, with what the markup says about it."""
+    """A run of text between block-level tags, with the hints of the elements around it, outermost first."""
 
     text: str
     parent: int
-    said: float
+    hints: tuple[Hint, ...]
     link_share: float
     heading: bool
+    said: int = 0  # 1: content, -1: boilerplate, 0: nothing
 
-    def features(self) -> tuple[float, ...]:
+    def features(self, hinted: bool = True) -> tuple[float, ...]:
         size = len(self.text)
         ends = self.text[-1:] in ".!?…:;\"”»。！？"
-        return math.log1p(size) / 3, self.link_share, float(ends), float(self.heading), 1.0
+        said = self.said if hinted else 0
+        return math.log1p(size) / 3, self.link_share, float(ends), float(self.heading), float(said > 0), float(said < 0), 1.0
 
 
-def _said(tag: str, attributes: str, outer: float) -> float:
-    """What an element says about its text, given what the elements around it say."""
-    if outer == SAID_BOILERPLATE or tag in BOILERPLATE_TAGS or tag == "header" and outer != SAID_CONTENT:
-        return SAID_BOILERPLATE
+def _hint(tag: str, attributes: str, element: int, outer: Hint | None) -> Hint | None:
+    """What an element says about its text, if anything; ``outer`` is the nearest hint around it."""
+    if tag in BOILERPLATE_TAGS or tag == "header" and not (outer and outer.content):
+        return Hint(element, False, may_wrap=tag == "form")
     for name, value in ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'")
-        if name in ("class", "id", "role") and tag not in ("body", "html") and BOILERPLATE_NAMES.search(value):
-            return SAID_BOILERPLATE
+        if name in ("class", "id", "role") and tag not in ("body", "html", "main") and BOILERPLATE_NAMES.search(value):
+            listed = bool(LISTED_NAMES.search(value))
+            return Hint(element, False, listed, not listed)
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
-            return SAID_BOILERPLATE
-    return SAID_CONTENT if tag in CONTENT_TAGS else outer
+            return Hint(element, False, may_wrap=True)
+    if tag == "main" or tag == "article" and not (outer and outer.listed):
+        return Hint(element, True)
+    return None
+
+
+def _settle(found: list[Block]) -> None:
+    """Let the innermost hint speak for each block, except those of elements around most of the main text."""
+    marked = [block for block in found if any(hint.content for hint in block.hints)] or found
+    inside: Counter[int] = Counter()
+    for block in marked:
+        for hint in block.hints:
+            inside[hint.element] += len(block.text)
+    half = sum(len(block.text) for block in marked) / 2
+    for block in found:
+        said = (hint for hint in reversed(block.hints) if not (hint.may_wrap and inside[hint.element] > half))
+        hint = next(said, None)
+        block.said = 0 if hint is None else 1 if hint.content else -1
 
 
 def blocks(page: str) -> list[Block]:
     """The page's blocks in order, references decoded and white space reduced to single spaces."""
     found: list[Block] = []
-    stack = [("", 0, 0.0)]  # open elements: tag, number, what is said
+    stack: list[tuple[str, int, tuple[Hint, ...]]] = [("", 0, ())]  # open elements: tag, number, hints
     parts: list[str] = []
     linked = at = number = links = 0
 
@@ -131,11 +163,14 @@ def blocks(page: str) -> list[Block]:
                     if stack[k][0] not in INLINE:
                         break
             number += 1
-            stack.append((tag, number, _said(tag, token[4], stack[-1][2])))
+            hints = stack[-1][2]
+            hint = _hint(tag, token[4], number, hints[-1] if hints else None)
+            stack.append((tag, number, (*hints, hint) if hint else hints))
         if tag == "a":
             links = 0 if token[2] else 1
     parts.append(page[at:])
     close()
+    _settle(found)
     return found
 
 
@@ -191,15 +226,11 @@ def minimum_cut(costs: list[float], edges: dict[tuple[int, int], float]) -> list
 def main_text(page: str | None, weights: tuple[float, ...] = DEFAULT_WEIGHTS) -> str:
     """The content blocks of a page, one per line; empty if there are none."""
     found = blocks(page or "")
-    costs, edges, before, latest = [], {}, None, {}
+    costs, edges, latest = [], {}, {}
     for k, block in enumerate(found):
-        text = sum(w * x for w, x in zip(weights, block.features()))
-        costs.append(block.said + max(-TEXT_LIMIT, min(TEXT_LIMIT, text)))
-        if block.said == SAID_BOILERPLATE:  # an advert between paragraphs says nothing about them
-            continue
-        if before is not None:
-            edges[before, k] = NEXT_EDGE
-        before = k
+        costs.append(sum(w * x for w, x in zip(weights, block.features())))
+        if k:
+            edges[k - 1, k] = NEXT_EDGE
         if block.parent in latest:
             pair = latest[block.parent], k
             edges[pair] = edges.get(pair, 0.0) + PARENT_EDGE
@@ -208,24 +239,26 @@ def main_text(page: str | None, weights: tuple[float, ...] = DEFAULT_WEIGHTS) ->
 
 
 def learn_weights(pages: DataFrame, key: str = "page_id", html: str = "html", max_pages: int = SAMPLE_PAGES) -> tuple[float, ...]:
-    """Train the text classifier on blocks whose markup says what they are.
+    """Train the classifier on blocks whose markup says what they are.
 
-    The sample is the ``max_pages`` pages with the smallest hashed keys.  What
-    is learned there (how long content is, how much of it is links, ...) then
-    serves pages whose markup says nothing.  ``DEFAULT_WEIGHTS`` are used if
-    the sample doesn't have both kinds.
+    The sample is the ``max_pages`` pages with the smallest hashed keys.  Each
+    block counts twice, with its hint and without: so what is learned about
+    texts (how long content is, how much of it is links, ...) also serves pages
+    whose markup says nothing.  ``DEFAULT_WEIGHTS`` are used if the sample
+    doesn't have both kinds or has fewer than ``LEAST_BLOCKS`` such blocks.
     """
     chosen = pages.select(key).orderBy(F.xxhash64(key), key).limit(max_pages)
     sample = pages.select(key, html).join(F.broadcast(chosen), key, "left_semi").where(F.col(html).isNotNull())
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [[*block.features(), float(block.said > 0)] for page in batch.column(html) for block in blocks(page.as_py()) if block.said]
+            said = [block for page in batch.column(html) for block in blocks(page.as_py()) if block.said]
+            rows = [[*block.features(hinted), float(block.said > 0)] for block in said for hinted in (True, False)]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64()))], ["row"])
 
     rows = sorted(row.row for row in sample.select(html).mapInArrow(extract, "row array<double>").collect())
     table = np.array(rows, np.float32).reshape(len(rows), -1)
-    if not len(rows) or table[:, -1].min() == table[:, -1].max():
+    if len(rows) < 2 * LEAST_BLOCKS or table[:, -1].min() == table[:, -1].max():
         return DEFAULT_WEIGHTS
     return tuple(fit(table[:, :-1], table[:, -1]).tolist())
 

@@ -19,6 +19,22 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert found[1] == "A & B\nFirst paragraph, two lines.\nSecond." and found[2] == found[3] == ""
 
 
+SENTENCE = "A sentence that is long enough to be part of a story, and ends."
+
+
+@pytest.mark.parametrize("around", ["<form method=post>", '<div class="no-sidebar">', '<div class="has-sidebar">', '<div class="layout sidebar-left">', "<form><div class=sidebar>"])
+@pytest.mark.parametrize("inner", ["<div>", "<article>"])
+def test_elements_around_the_whole_page_do_not_hide_its_text(around, inner):
+    end = inner.replace("<", "</")
+    page = f"<body>{around}<div class=menu><a href=/>Home</a></div>{inner}<h1>Title</h1><p>{SENTENCE}</p><p>{SENTENCE}</p>{end}<div class=footer>Us</div>"
+    assert main_text.main_text(page) == f"Title\n{SENTENCE}\n{SENTENCE}"
+
+
+def test_comments_stay_out_even_if_longer_than_the_article():
+    posts = f"<article><p>{SENTENCE}</p></article>" * 9
+    assert main_text.main_text(f"<article><p>{SENTENCE} 1.</p></article><div class=comments>{posts}</div>") == f"{SENTENCE} 1."
+
+
 def test_minimum_cut_equals_trying_all_labellings():
     draw = np.random.default_rng(1)
     for _ in range(200):
