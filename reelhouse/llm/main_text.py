@@ -32,8 +32,10 @@ NEXT_EDGE = 0.5
 PARENT_EDGE = 0.5
 DEFAULT_WEIGHTS = (2.0, -4.0, 1.0, 1.5, 5.0, -6.0, -2.5)
 
+# A head ends where its text begins, with or without an end tag: all it may hold is void or left out here.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|canvas|head|select|textarea|button)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"
+    r"|<(script|style|noscript|template|svg|iframe|object|canvas|title|select|textarea|button)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.S | re.I,
 )

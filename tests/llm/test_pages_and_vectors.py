@@ -35,6 +35,13 @@ def test_comments_stay_out_even_if_longer_than_the_article():
     assert main_text.main_text(f"<article><p>{SENTENCE} 1.</p></article><div class=comments>{posts}</div>") == f"{SENTENCE} 1."
 
 
+@pytest.mark.parametrize("start", ["<head><title>T</title><meta charset=utf-8><body>", "<head><title>T</title><style>p {}</style>", "<head><title>T</title></head><body>"])
+@pytest.mark.parametrize("icon", ["", "<svg/>", '<svg class="a>b" />', "<svg><title>Icon</title><path/></svg>"])
+def test_open_heads_and_empty_icons_do_not_swallow_the_text(start, icon):
+    page = f"<html>{start}<article><p>{icon}{SENTENCE}</p><p>{SENTENCE}</p></article>"
+    assert main_text.main_text(page) == f"{SENTENCE}\n{SENTENCE}"
+
+
 def test_minimum_cut_equals_trying_all_labellings():
     draw = np.random.default_rng(1)
     for _ in range(200):
