@@ -7,12 +7,13 @@ adding or subtracting its vector.  A paragraph's vector has two parts:
 - eight hashes of the whole paragraph, summed modulo 2**32.  Texts with the
   same paragraphs have equal sums; other texts do not, for all practical
   purposes.
-- counts of hash bits over its phrases, summed modulo 2**20.  Phrases are cut
-  where the text itself says so, so an edit changes only those around it, and
-  the angle between two such vectors tells how much two texts share.
+- counts of hash bits over its phrases, summed modulo 2**20.  Phrases are all
+  pairs of neighbouring words, or of characters in scripts without spaces, so
+  an edit changes only those around it, also in short texts, and the angle
+  between two such vectors tells how much two texts share.
 
-Phrases become rows that are summed up again at once, so a text's vectors never
-leave the task that reads it.
+Groups of phrases become rows that are summed up again at once, so a text's
+vectors never leave the task that reads it.
 """
 
 from __future__ import annotations
@@ -24,11 +25,13 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.positions import with_positions
 
-# A phrase ends with a paragraph, after a word that ends in one of these, and after full-width punctuation.
-PHRASE_END = r"\n+|(?<=[dhy.,;:!?])[ \t]+|(?<=[。、，！？])"
+LINE_ENDS = r"\s*\n\s*"
+WORD_END = r"\s+|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 PARAGRAPH_SEEDS = 4
 PHRASE_SEEDS = 2
 LANE_BITS = 20  # three counts share a long
+GROUP_BITS = 4  # so do fifteen counts over a group of phrases
+GROUP = (1 << GROUP_BITS) - 1
 NEIGHBOURHOOD = 1024
 BROADCAST_ROWS = 1_000_000
 
@@ -50,28 +53,30 @@ def fingerprints(frame: DataFrame, texts: Mapping[str, str], by: Sequence[str])
     three to a long.  A null text has the fingerprint of an empty one.
     """
     whole = {name: F.coalesce(F.col(text), F.lit("")) for name, text in texts.items()}
-    phrases = [F.filter(F.split(text, PHRASE_END), lambda phrase: phrase != "") for text in whole.values()]
+    phrases = [_phrase_groups(text) for text in whole.values()]
     rows = frame.select(
         *by,
         *(_once(F.split(text, "\n"), _paragraph_sums).alias(f"_sums_{name}") for name, text in whole.items()),
         F.array(*phrases).alias("_phrases"),
     )
-    # All texts' phrases follow each other; where a phrase stands tells whose it is.
+    # All texts' groups of phrases follow each other; where a group stands tells whose it is.
     sizes = F.transform("_phrases", F.size)
     borders = {name: F.aggregate(F.slice(sizes, 1, k + 1), F.lit(0), lambda a, b: a + b) for k, name in enumerate(texts)}
     sums = [f"_sums_{name}" for name in texts]
     rows = rows.select(*by, *sums, *(border.alias(f"_end_{name}") for name, border in borders.items()), F.flatten("_phrases").alias("_all"))
     ends = [f"_end_{name}" for name in texts]
     rows = rows.select(*by, *sums, *ends, F.posexplode_outer("_all").alias("_at", "_phrase"))
-    hashes = [F.xxhash64("_phrase", F.lit(seed)).alias(f"_hash{seed}") for seed in range(PHRASE_SEEDS)]
-    rows = rows.select(*by, *sums, *ends, "_at", *hashes)
-    each = F.lit(1 | 1 << LANE_BITS | 1 << 2 * LANE_BITS)
+    rows = rows.select(*by, *sums, *ends, "_at", F.size("_phrase").alias("_size"), *_group_counts(F.col("_phrase")))
+    each = F.lit(GROUP * (1 | 1 << LANE_BITS | 1 << 2 * LANE_BITS))
     totals, start = [], F.lit(0)
     for name in texts:
         own = (F.col("_at") >= start) & (F.col("_at") < F.col(f"_end_{name}"))
         start = F.col(f"_end_{name}")
-        lanes = [F.lit(1)] + [
-            F.shiftrightunsigned(f"_hash{seed}", by_).bitwiseAND(each) for seed in range(PHRASE_SEEDS) for by_ in range(LANE_BITS)
+        lanes = [F.col("_size").cast("long")] + [
+            F.shiftrightunsigned(f"_bits{seed}_{k}", by_).bitwiseAND(each)
+            for seed in range(PHRASE_SEEDS)
+            for k in range(GROUP_BITS)
+            for by_ in range(0, LANE_BITS, GROUP_BITS)
         ]
         totals += [F.sum(F.when(own, lane).otherwise(F.lit(0).cast("long"))).alias(f"_{k}_{name}") for k, lane in enumerate(lanes)]
     found = rows.groupBy(*by, *sums, *ends).agg(*totals)
@@ -79,6 +84,37 @@ def fingerprints(frame: DataFrame, texts: Mapping[str, str], by: Sequence[str])
     return found.select(*by, *(F.concat(f"_sums_{name}", count).alias(name) for name, count in counts.items()))
 
 
+def _phrase_groups(text: Column) -> Column:
+    """The hashes of a text's phrases, in arrays of up to ``GROUP``.
+
+    A line end is a word too, so no phrase reaches from one paragraph into the next.
+    """
+    # White space separates words, so another character stands for the line end.
+    lines = F.regexp_replace(F.concat(F.lit("\n"), text, F.lit("\n")), LINE_ENDS, " \x01 ")
+    words = F.split(F.trim(lines), WORD_END)
+
+    def pairs(hashes: Column) -> Column:
+        n = F.size(hashes) - 1
+        return F.zip_with(F.slice(hashes, 1, n), F.slice(hashes, 2, n), lambda a, b: F.xxhash64(a, b))
+
+    def groups(phrases: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(phrases), F.lit(GROUP))
+        return F.when(F.size(phrases) > 0, F.transform(starts, lambda at: F.slice(phrases, at, GROUP))).otherwise(F.array().cast("array<array<bigint>>"))
+
+    return _once(_once(F.transform(words, lambda word: F.xxhash64(word)), pairs), groups)
+
+
+def _group_counts(group: Column) -> list[Column]:
+    """Counts of hash bits over a group of phrases, fifteen to a long."""
+    each = F.lit(sum(1 << by for by in range(0, 3 * LANE_BITS, GROUP_BITS)))
+    found = []
+    for seed in range(PHRASE_SEEDS):
+        for k in range(GROUP_BITS):
+            bits = _total(group, lambda h: F.shiftrightunsigned(F.xxhash64(h, F.lit(seed)) if seed else h, k).bitwiseAND(each))
+            found.append(bits.alias(f"_bits{seed}_{k}"))
+    return found
+
+
 def _paragraph_sums(paragraphs: Column) -> Column:
     low = F.lit((1 << 32) - 1)
 

@@ -55,6 +55,22 @@ def test_fingerprints_ignore_paragraph_order_and_can_be_combined(spark):
     assert near[1, 2][0] == 1 and near[1, 5][0] > 0.3 > near[4, 5][0]
 
 
+def test_texts_stay_alike_when_their_last_quarter_changes(spark):
+    # Made-up words that all end in a vowel, without punctuation; and characters without spaces.
+    draw, rows = random.Random(5), []
+    for k in range(60):
+        n = [8, 12, 40, 400][k % 4]
+        made = ["".join(draw.choice("klmnprst") + draw.choice("aeio") for _ in range(3)) for _ in range(n + n // 4)]
+        if k % 3 == 0:
+            made = [chr(0x4E00 + draw.randrange(3000)) for _ in made]
+        join = ("" if k % 3 == 0 else " ").join
+        rows.append((k, join(made[:n]), join(made[: n - n // 4] + made[n:])))
+    table = spark.createDataFrame(rows, "k int, a string, b string")
+    prints = fingerprints.fingerprints(table, {"x": "a", "y": "b"}, ["k"])
+    near = [r[0] for r in prints.select(fingerprints.likeness(F.col("x"), F.col("y"))).collect()]
+    assert len(near) == 60 and min(near) > 0.3 and 0.6 < sum(near) / 60 < 0.9
+
+
 def test_edited_copies_take_the_next_documents_start(spark, tmp_path):
     texts = {5: "abcdefgh", 9000: "XY", 3: None, 70: "é" * 9}
     spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
