@@ -13,7 +13,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import fingerprints, language, main_text, mixing, pieces, similar_documents, similar_vectors, token_counts, toxicity, warc
+from reelhouse.llm import (
+    alignment,
+    fingerprints,
+    language,
+    main_text,
+    mixing,
+    pieces,
+    similar_documents,
+    similar_vectors,
+    simhash,
+    source_audit,
+    token_counts,
+    toxicity,
+    warc,
+)
 
 BATCH_ROWS = "500"
 TOXICITY_CATEGORIES = ("low_quality", "toxic")
@@ -111,7 +125,7 @@ def toxicity_chain(spark: SparkSession, path: str) -> toxicity.Chain:
     """A chain that predicts low quality, then toxicity, learned from the labelled documents."""
     labels = _table(spark, path, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     texts = _table(spark, path, "documents").select("doc_id", "text")
-    return toxicity.train(texts.join(labels, "doc_id"), TOXICITY_CATEGORIES)
+    return toxicity.train(labels, TOXICITY_CATEGORIES, documents=texts)
 
 
 def toxicity_scores(spark: SparkSession, path: str) -> DataFrame:
@@ -144,3 +158,20 @@ def page_texts(spark: SparkSession, path: str) -> DataFrame:
 def similar_document_classes(spark: SparkSession, path: str) -> DataFrame:
     """Which documents are near copies of each other, directly or through others."""
     return similar_documents.similarity_classes(_table(spark, path, "documents").select("doc_id", "text"))
+
+
+def aligned_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """How a byte-level tokenizer's tokens line up with SentencePiece pieces in every document."""
+    documents = _table(spark, path, "documents")
+    return alignment.alignments(documents, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def near_copies(spark: SparkSession, path: str) -> DataFrame:
+    """Which documents have close bit fingerprints, directly or through others."""
+    classes = simhash.fingerprint_classes(_table(spark, path, "documents"))
+    return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def source_divergence(spark: SparkSession, path: str) -> DataFrame:
+    """How far the sources of each language are apart in vocabulary, and the terms that set each apart."""
+    return source_audit.audit(_table(spark, path, "documents"))

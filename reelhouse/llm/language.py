@@ -20,7 +20,8 @@ UNDETERMINED = "und"
 PROFILE_SIZE = 300
 SAMPLE_PER_LANGUAGE = 500
 LONGEST_GRAM = 3
-_TABLE = 0x20000
+SAMPLE_GROUPS = 64
+_TABLE = 0x34000  # no letters beyond
 
 
 @lru_cache(1)
@@ -38,7 +39,7 @@ def grams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The text's distinct n-grams of 1 to 3 letters or word ends, ascending, and their counts."""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     letters = np.zeros(len(points) + 2, np.uint64)
-    letters[1:-1] = np.where(points < _TABLE, _letters()[np.minimum(points, _TABLE - 1)], points & 0xFFFF | 1)
+    letters[1:-1] = _letters()[np.minimum(points, _TABLE - 1)]
     letters = letters[np.concatenate(([True], (letters[1:] > 0) | (letters[:-1] > 0)))]  # one 0 between words
     if len(letters) < 3:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -71,8 +72,12 @@ def learn_profiles(
     order = Window.partitionBy("language").orderBy("hash", "key")
     rows = labelled.select(F.col(key).alias("key"), F.col(language).alias("language"), F.col(text).alias("text"))
     rows = rows.where("language is not null and text is not null").withColumn("hash", F.xxhash64("key"))
+    # Ranked within groups first, so that no task gets every partition's candidates for a language.
+    within = Window.partitionBy("language", "group").orderBy("hash", "key")
     chosen = (
-        rows.select("language", "key", "hash")
+        rows.select("language", "key", "hash", F.pmod("hash", F.lit(SAMPLE_GROUPS)).alias("group"))
+        .withColumn("rank", F.row_number().over(within))
+        .where(F.col("rank") <= per_language)
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= per_language)
         .select("language", "key")

@@ -74,19 +74,23 @@ def train(
     max_rows: int = LABELLED_ROWS,
     max_features: int = FEATURES,
     folds: int = FOLDS,
+    documents: DataFrame | None = None,
 ) -> Chain:
     """Fit a chain over the 0/1 label columns ``categories``, in that order.
 
+    The texts are in ``labelled``, or in ``documents`` under the same keys.
     At most ``max_rows`` labelled rows are used: those with the smallest
-    hashed keys.  Only their hashed features reach the driver.  Rows with a
-    null label or text are left out.  The vocabulary is the ``max_features``
+    hashed keys.  They are chosen by keys alone, so no other text is moved, and
+    only their hashed features reach the driver.  Rows with a null label or
+    text are left out.  The vocabulary is the ``max_features``
     features whose share of rows differs most between a category's rows and
     the others.  Without any rows every probability is 0.5.
     """
     present = " and ".join(f"`{name}` is not null" for name in categories)
-    rows = labelled.select(key, *categories, text).where(present).where(F.col(text).isNotNull())
+    texts = (labelled if documents is None else documents).where(F.col(text).isNotNull())
+    rows = (texts if documents is None else labelled.join(texts.select(key), key, "left_semi")).where(present)
     chosen = rows.select(key, *categories).orderBy(F.xxhash64(key), key).limit(max_rows)
-    rows = rows.select(key, text).join(F.broadcast(chosen), key)
+    rows = texts.select(key, text).join(F.broadcast(chosen), key)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -86,12 +86,13 @@ def test_languages_are_told_apart(spark):
     # Invented words in two invented languages.
     kinds = {"aa": "kala mana tapa lano kipa".split(), "bb": "strug drosk vrent zglo prusk".split()}
     rows = [(k, " ".join(w.rstrip("0123456789") for w in words(k, 30, kinds[name])), name) for k in range(40) for name in [["aa", "bb"][k % 2]]]
-    rows += [(100, None, None), (101, "12 %% 34", "aa"), (102, "kala " * 40_000, None)]
+    flag = "\U0001f3f4\U000e0067\U000e0062\U000e0065\U000e006e\U000e0067\U000e007f"  # an emoji spelled with invisible tags
+    rows += [(100, None, None), (101, "12 %% 34", "aa"), (102, "kala " * 40_000, None), (103, flag, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("score", F.lit("clash"))
     profiles = language.learn_profiles(table.where("doc_id < 20"))
     found = {r.doc_id: r for r in language.identify(table, profiles).collect()}
     assert all(found[k].lang_pred == name for k, _, name in rows[:40])
-    assert found[100].lang_pred == found[101].lang_pred == "und" and found[102].lang_pred == "aa"
+    assert found[100].lang_pred == found[101].lang_pred == found[103].lang_pred == "und" and found[102].lang_pred == "aa"
     assert {r.lang_pred for r in language.identify(table, language.learn_profiles(table.limit(0))).collect()} == {"und"}
 
 
@@ -103,6 +104,8 @@ def test_insults_are_found_in_held_out_texts(spark):
     scored = toxicity.score(table.where("doc_id >= 300").union(spark.createDataFrame([(999, None, 0, 0)], table.schema)), chain)
     found = scored.select("doc_id", "toxic", "p_toxic").collect()
     assert len(found) == 101 and all((r.p_toxic >= 0.5) == bool(r.toxic) for r in found)
+    apart = toxicity.train(table.where("doc_id < 300").drop("text"), ("odd", "toxic"), documents=table.drop("odd", "toxic"))
+    assert (apart.weights == chain.weights).all() and (apart.vocabulary == chain.vocabulary).all()
     empty = toxicity.score(table, toxicity.train(table.limit(0), ("toxic",)))
     assert {r.p_toxic for r in empty.select("p_toxic").collect()} == {0.5}
 
