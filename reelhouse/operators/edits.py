@@ -12,6 +12,10 @@ the same rule per row id, in (edited_at, edit_id) order:
   payload keys, the latest per field winning; updates of rows that do not
   exist at that point do nothing.
 
+Deleting a film, person or genre deletes the links it has at that moment.
+Those become link deletes of the same time, so a film that is deleted and
+inserted again comes back without its old links, and keeps its later ones.
+
 Only rows that some edit names are shuffled for the fold; untouched rows pass
 through with a semi/anti join on the edited ids.
 """
@@ -22,7 +26,7 @@ from dataclasses import replace
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -192,6 +196,57 @@ def fold_entity(rows: DataFrame, edits: DataFrame, entity: str) -> tuple[DataFra
     return untouched.unionByName(new_rows), log
 
 
+def cascaded_deletes(links: DataFrame, edits: DataFrame, entity: str, deletes: dict[str, DataFrame]) -> DataFrame:
+    """The link deletes that follow from deleted parents, as edits of ``entity``.
+
+    ``links`` has one row per id and ``edits`` are the usable edits of that link
+    table.  ``deletes`` maps each parent column to the parent's delete edits.
+    A link's life is cut into spans in which its parents stay the same; a
+    parent's delete ends the lives of the links whose span it falls into.
+    ``film_work_id`` is the film that lost the link.
+    """
+    parents = list(deletes)
+    edits = edits.where(F.col("target_id").isNotNull())
+    events = edits.select(F.col("target_id").alias("id"), _order().alias("at"), "action", "keys", *parents)
+    edited = events.select("id").distinct()
+    stored = links.select("id", F.lit(None).cast(events.schema["at"].dataType).alias("at"), F.lit("insert").alias("action"), F.array().cast("array<string>").alias("keys"), *parents)
+    events = events.unionByName(stored.join(edited, "id", "left_semi"))
+    in_order = Window.partitionBy("id").orderBy(F.col("at").asc_nulls_first())
+    events = events.withColumn("life", F.count_if(F.col("action") != "update").over(in_order)).withColumn("until", F.lead("at").over(in_order))
+    so_far = Window.partitionBy("id", "life").orderBy(F.col("at").asc_nulls_first())
+    spans = events.select(
+        "id",
+        "life",
+        "at",
+        "until",
+        F.first("action").over(so_far).alias("born"),
+        *[
+            F.last(F.when((F.col("action") == "insert") | F.array_contains("keys", c), F.struct(c)), ignorenulls=True).over(so_far)[c].alias(c)
+            for c in parents
+        ],
+    ).where("born = 'insert'")
+    never = F.lit(None).cast(events.schema["at"].dataType)
+    untouched = stored.join(edited, "id", "left_anti").select("id", F.lit(1).cast("long").alias("life"), "at", never.alias("until"), *parents)
+    spans = spans.drop("born").unionByName(untouched)
+    ended = None
+    for column, gone in deletes.items():
+        gone = gone.select(F.col("target_id").alias("_parent"), _order().alias("deleted"))
+        inside = (F.col("at").isNull() | (F.col("at") < F.col("deleted"))) & (F.col("until").isNull() | (F.col("deleted") < F.col("until")))
+        part = spans.join(gone, (F.col(column) == F.col("_parent")) & inside).select("id", "life", "deleted", "film_work_id")
+        ended = part if ended is None else ended.unionByName(part)
+    first = ended.groupBy("id", "life").agg(F.min(F.struct("deleted", "film_work_id")).alias("end"))
+    return first.select(
+        "end.deleted.edit_id",
+        F.lit(entity).alias("entity"),
+        F.lit("delete").alias("action"),
+        F.col("id").alias("target_id"),
+        "end.film_work_id",
+        F.array().cast("array<string>").alias("keys"),
+        F.lit(False).alias("bad_payload"),
+        "end.deleted.edited_at",
+    )
+
+
 def _latest_applied(existed: Column) -> Column:
     """Latest edit time that took effect on a row, NULL when none did.
 
@@ -272,8 +327,18 @@ def edit_links(catalog: Catalog, parsed_with_ids: DataFrame) -> tuple[DataFrame,
 
 
 def stamp_films(films: DataFrame, stamps: DataFrame) -> DataFrame:
-    """Films with ``modified`` moved up to their ``stamp``, where ``stamps`` (id, stamp) has a later one."""
-    stamped = films.join(stamps, "id", "left").withColumn("modified", F.greatest("modified", "stamp"))
+    """Films with ``modified`` moved up to their ``stamp``, where ``stamps`` (id, stamp) has a later one.
+
+    Only a film's current version is stamped, so an older one never takes its
+    place.
+    """
+    current = current_versions(films.join(stamps, "id", "left_semi"))
+    version = [F.col(c) for c in films.columns]
+    current = current.select("id", F.struct(*version).alias("_current")).join(stamps, "id")
+    is_current = F.struct(*version).eqNullSafe(F.col("_current"))
+    stamped = films.join(current, "id", "left").withColumn(
+        "modified", F.when(is_current, F.greatest("modified", "stamp")).otherwise(F.col("modified"))
+    )
     return stamped.select(films.columns)
 
 
@@ -289,6 +354,11 @@ def without_deleted_links(catalog: Catalog, parsed: DataFrame) -> Catalog:
 
 
 PARENTS = {"film_work": "film", "person": "person", "genre": "genre"}
+# The tables that a link's columns point to.
+LINK_PARENTS = {
+    "person_film_work": {"film_work_id": "film_work", "person_id": "person"},
+    "genre_film_work": {"film_work_id": "film_work", "genre_id": "genre"},
+}
 
 
 def deleted_ids(parsed: DataFrame) -> DataFrame:
@@ -420,20 +490,29 @@ def apply_feed(
         "person_film_work": unique_rows(catalog.person_film_work),
         "genre_film_work": unique_rows(catalog.genre_film_work),
     }
+    link_changes = None
     for entity, rows in base.items():
-        _, log = fold_entity(rows, usable_edits(parsed_with_ids, entity), entity)
+        feed = usable_edits(parsed_with_ids, entity)
+        if entity in LINK_PARENTS:
+            deletes = {
+                column: usable_edits(parsed_with_ids, parent).where((F.col("action") == "delete") & F.col("target_id").isNotNull())
+                for column, parent in LINK_PARENTS[entity].items()
+            }
+            cascaded = cascaded_deletes(rows, feed, entity, deletes)
+            if store is not None:
+                cascaded = store(cascaded)
+            feed = feed.unionByName(cascaded, allowMissingColumns=True)
+            # Films that lose links because their person or genre is deleted are stamped.
+            part = cascaded.select(F.col("film_work_id").alias("fid"), F.col("edited_at").alias("changed_at"))
+            link_changes = part if link_changes is None else link_changes.unionByName(part)
+        _, log = fold_entity(rows, feed, entity)
         if store is not None:
             log = store(log)
         logs[entity] = log
         untouched = rows.join(log.select("id"), "id", "left_anti")
         tables[entity] = untouched.unionByName(log.where("exists").select(*rows.columns))
-    removed = {e: logs[e].where(~F.col("exists")).select("id", "changed_at") for e in ("film_work", "person", "genre")}
-    # Films that lose links because their person or genre is deleted are stamped as well.
-    link_changes = None
-    for entity in ("person", "genre"):
-        gone = removed[entity].withColumnRenamed("id", f"{entity}_id")
-        part = tables[f"{entity}_film_work"].join(gone, f"{entity}_id").select(F.col("film_work_id").alias("fid"), "changed_at")
-        link_changes = part if link_changes is None else link_changes.unionByName(part)
+    removed = {e: logs[e].where(~F.col("exists")).select("id") for e in ("film_work", "person", "genre")}
+    # Links made after their parent was deleted for good point to nothing.
     credits = tables["person_film_work"].join(
         removed["film_work"].withColumnRenamed("id", "film_work_id"), "film_work_id", "left_anti"
     ).join(removed["person"].withColumnRenamed("id", "person_id"), "person_id", "left_anti")
@@ -441,7 +520,7 @@ def apply_feed(
         removed["film_work"].withColumnRenamed("id", "film_work_id"), "film_work_id", "left_anti"
     ).join(removed["genre"].withColumnRenamed("id", "genre_id"), "genre_id", "left_anti")
     # Films whose links changed are stamped so that the next sync sees them.
-    for entity in ("person_film_work", "genre_film_work"):
+    for entity in LINK_PARENTS:
         log = logs[entity].where("touched")
         old = base[entity].select("id", F.col("film_work_id").alias("_old_film"))
         part = log.join(old, "id", "left").select(

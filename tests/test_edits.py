@@ -9,8 +9,9 @@ import json
 from pyspark.sql import functions as F
 
 from reelhouse.operators import edits
+from reelhouse.operators.documents import current_versions
 from reelhouse.schemas import CATALOG_EDITS
-from tests.catalog_fixture import OLD, small_catalog, uid
+from tests.catalog_fixture import FILMS, OLD, small_catalog, uid
 
 T1 = dt.datetime(2023, 1, 1)
 T2 = dt.datetime(2023, 2, 1)
@@ -147,6 +148,47 @@ def test_apply_feed_stamps_films_whose_links_changed(spark):
     assert new.person_film_work.where(F.col("film_work_id") == uid("f4")).count() == 0
 
 
+def test_reinserted_films_come_back_without_their_old_links(spark):
+    _, cat = small_catalog(spark)
+    link = {"film_work_id": uid("f1"), "person_id": uid("a5"), "role": "actor"}
+    raw = feed(spark, [
+        (100, "film_work", "delete", uid("f1"), None, T1),
+        (101, "film_work", "insert", uid("f1"), {"title": "Alpha again", "creation_date": "2023-01-01"}, T2),
+        (102, "person_film_work", "insert", uid("d1"), link, T3),
+        (103, "person_film_work", "update", uid("c1"), {"role": "director"}, T3),  # gone since the delete
+        (104, "person_film_work", "update", uid("c8"), {"film_work_id": uid("f1")}, T2),  # moved in after the delete
+        (105, "person_film_work", "insert", uid("c2"), link | {"person_id": uid("a2")}, T2),  # made anew
+        (106, "person", "delete", uid("a3"), None, T2),
+        (107, "person", "insert", uid("a3"), {"full_name": "Cy"}, T3),
+        (108, "person_film_work", "update", uid("ca"), {"person_id": uid("a2")}, T1),  # moved away before the delete
+    ])
+    new, summary = edits.apply_feed(cat, edits.with_insert_ids(edits.parse_edit_payloads(raw)))
+    credits = {r["id"]: (r["film_work_id"], r["person_id"], r["role"]) for r in new.person_film_work.collect()}
+    assert credits == {
+        uid("d1"): (uid("f1"), uid("a5"), "actor"),
+        uid("c2"): (uid("f1"), uid("a2"), "actor"),
+        uid("c8"): (uid("f1"), uid("a2"), "actor"),
+        uid("c9"): (uid("f3"), uid("a2"), "actor"),
+        uid("ca"): (uid("f4"), uid("a2"), "actor"),
+    }
+    assert {r["id"] for r in new.genre_film_work.collect()} == {uid("g2"), uid("g3"), uid("g4")}
+    counts = {r["table"]: (r["inserted"], r["changed"], r["deleted"]) for r in summary.collect()}
+    assert counts["person_film_work"] == (1, 3, 6) and counts["genre_film_work"] == (0, 0, 1)
+
+
+def test_stamps_never_bring_old_versions_back(spark):
+    old = (uid("f1"), "old Alpha", "z", dt.date(2020, 5, 1), 9.9, "tv_show", "zz", "zz", OLD, OLD - dt.timedelta(days=9))
+    _, cat = small_catalog(spark, {"film_work": [*FILMS, old, old]})
+    stamps = spark.createDataFrame([(uid("f1"), T3), (uid("f2"), OLD)], "id string, stamp timestamp")
+    stamped = edits.stamp_films(cat.film_work, stamps)
+    assert stamped.count() == len(FILMS) + 2
+    films = {r["id"]: (r["title"], r["modified"]) for r in current_versions(stamped).collect()}
+    assert films[uid("f1")] == ("Alpha", T3) and films[uid("f2")][0] == "Beta" and films[uid("f2")][1] > OLD
+    deleted = edits.parse_edit_payloads(feed(spark, [(109, "person", "delete", uid("a2"), None, T3)]))
+    after, _ = edits.delete_cascade(cat, deleted)
+    assert {r["title"] for r in current_versions(after.film_work).collect()} == {film[1] for film in FILMS}
+
+
 def test_premiere_alerts(spark):
     today = dt.date(2024, 5, 1)
     raw = feed(spark, [
