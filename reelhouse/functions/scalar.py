@@ -6,6 +6,8 @@ code generation; none needs a Python UDF.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -107,3 +109,13 @@ def matches_all_terms(terms: Column, fields: list[Column]) -> Column:
         return found
 
     return F.forall(terms, hit)
+
+
+def exact_time(value: datetime | None) -> datetime | None:
+    """A datetime without a zone as the instant it means on this machine.
+
+    Rows come back from Spark in local time.  In the hour that clocks repeat in
+    autumn only the ``fold`` of such a value tells which instant it was, and
+    Spark would ignore that when it takes the value back.
+    """
+    return value if value is None or value.tzinfo else value.astimezone(timezone.utc)

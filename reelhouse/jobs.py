@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from reelhouse import session
 from reelhouse.operators import admin
 from reelhouse.operators import documents as docs
-from reelhouse.operators import edits, joins, listing, quality
-from reelhouse.plans import sync
+from reelhouse.operators import edits, intake, joins, listing, quality
+from reelhouse.plans import publish, sync
 from reelhouse.sinks import bulk, snapshots, store
+from reelhouse.sinks.buckets import BucketedIndexes
 from reelhouse.sources import catalog as catalog_source
 from reelhouse.sources.catalog import Catalog, read_catalog, read_table
 
@@ -136,6 +137,11 @@ def legacy_partial_documents(spark: SparkSession, path: str) -> DataFrame:
     return docs.legacy_partial_documents(_catalog(spark, path), STANDARD_MARK)
 
 
+def legacy_sync_pass(spark: SparkSession, path: str) -> DataFrame:
+    """The film index one pass of the original sync leaves after the standard mark."""
+    return docs.legacy_sync_pass(_catalog(spark, path), STANDARD_MARK)
+
+
 # --------------------------------------------------------------- API
 
 
@@ -245,11 +251,14 @@ def entity_labels(spark: SparkSession, path: str) -> DataFrame:
 
 
 def validate_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of all three indexes that break a field rule."""
+    """Documents of all three indexes that break a field rule, stored as rejects."""
     catalog = _catalog(spark, path)
-    return quality.validate_documents(
+    rejects = quality.validate_documents(
         docs.film_documents(catalog), docs.person_films_by_role(catalog), docs.genre_documents(catalog.genre)
     )
+    work = session.new_work_dir(spark, "rejects")
+    rejects.write.parquet(work)
+    return spark.read.parquet(work)
 
 
 def validate_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -338,6 +347,14 @@ def incremental_sync(spark: SparkSession, path: str) -> DataFrame:
     return sync.incremental_sync(index, catalog, index.mark("movies"), STANDARD_BOUND)
 
 
+def person_index_sync(spark: SparkSession, path: str) -> DataFrame:
+    """Index all people as of the standard mark, then renew those that later changes concern."""
+    catalog = _catalog(spark, path)
+    index = sync.IndexSync(spark, session.new_work_dir(spark, "index"))
+    sync.sync_people(index, catalog, None, STANDARD_MARK)
+    return sync.sync_people(index, catalog, STANDARD_MARK, STANDARD_BOUND)
+
+
 def sync_until_caught_up(spark: SparkSession, path: str) -> DataFrame:
     """Passes of bounded size from no mark up to the standard bound."""
     index = sync.IndexSync(spark, session.new_work_dir(spark, "index"))
@@ -464,9 +481,8 @@ def propagate_deletes(spark: SparkSession, path: str) -> DataFrame:
     return affected
 
 
-def edit_feed_apply(spark: SparkSession, path: str) -> DataFrame:
-    """The whole feed applied as one new published snapshot; a summary per table."""
-    catalog = _catalog(spark, path)
+def _apply_feed(spark: SparkSession, path: str) -> tuple[Catalog, DataFrame]:
+    """The published catalog with the whole feed applied, and a summary per table."""
     work = session.new_work_dir(spark, "feed")
     stored = itertools.count()
 
@@ -475,8 +491,15 @@ def edit_feed_apply(spark: SparkSession, path: str) -> DataFrame:
         log.write.parquet(target)
         return spark.read.parquet(target)
 
-    new, summary = edits.apply_feed(catalog, _parsed_edits(spark, path, with_ids=True), store_log)
+    new, summary = edits.apply_feed(_catalog(spark, path), _parsed_edits(spark, path, with_ids=True), store_log)
     _, back = snapshots.write_snapshot(spark, new, session.new_work_dir(spark, "catalog"))
+    return back, summary
+
+
+def edit_feed_apply(spark: SparkSession, path: str) -> DataFrame:
+    """The whole feed applied as one new published snapshot; a summary per table."""
+    catalog = _catalog(spark, path)
+    back, summary = _apply_feed(spark, path)
     rows = None
     for name, df in back.tables().items():
         part = catalog.tables()[name].agg(F.count(F.lit(1)).alias("rows_before")).select(
@@ -486,6 +509,20 @@ def edit_feed_apply(spark: SparkSession, path: str) -> DataFrame:
     return rows.join(summary, "table")
 
 
+def publish_edits(spark: SparkSession, path: str) -> DataFrame:
+    """Apply the whole feed to the catalog and to its stored indexes; returns the index changes."""
+    stored = BucketedIndexes(spark, session.new_work_dir(spark, "index"))
+    publish.build(stored, _catalog(spark, path))
+    edited, _ = _apply_feed(spark, path)
+    work = session.new_work_dir(spark, "publish")
+    rebuilt = BucketedIndexes(spark, f"{work}/rebuilt")
+    publish.build(rebuilt, edited)
+    publish.index_changes(stored, rebuilt).write.parquet(f"{work}/changes")
+    changes = spark.read.parquet(f"{work}/changes")
+    publish.apply_changes(stored, changes)
+    return changes
+
+
 def premiere_alerts(spark: SparkSession, path: str) -> DataFrame:
     """Premiere announcements of inserted films on the standard day."""
     return edits.premiere_alerts(_parsed_edits(spark, path), STANDARD_TODAY)
@@ -541,3 +578,25 @@ def admin_search_serving(spark: SparkSession, path: str) -> DataFrame:
 def premiere_alerts_on_save_day(spark: SparkSession, path: str) -> DataFrame:
     """Premiere announcements of inserted films whose premiere is the day they were saved."""
     return edits.premiere_alerts(_parsed_edits(spark, path))
+
+
+# ------------------------------------------------------------- intake
+
+
+def edit_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """Edits that break a rule of the model, stored with their reasons; the others are stored to be applied."""
+    accepted, rejects = intake.split_edits(_feed(spark, path, "catalog_edits"))
+    work = session.new_work_dir(spark, "intake")
+    accepted.write.parquet(f"{work}/catalog_edits.parquet")
+    rejects.write.parquet(f"{work}/rejects")
+    return spark.read.parquet(f"{work}/rejects").select("edit_id", "entity", "action", "errors")
+
+
+def catalog_import(spark: SparkSession, path: str) -> DataFrame:
+    """Raw rows loaded as a new catalog that keeps every rule; the rest is stored with its reason."""
+    raw = _catalog(spark, path)
+    imported = intake.import_catalog(raw)
+    work = session.new_work_dir(spark, "import")
+    imported.aside.write.parquet(f"{work}/aside")
+    _, kept = snapshots.write_snapshot(spark, imported.kept, work)
+    return intake.import_summary(raw, kept, spark.read.parquet(f"{work}/aside"))

@@ -259,6 +259,32 @@ def legacy_partial_documents(catalog: Catalog, mark) -> DataFrame:
     ).select(*FILM_DOCUMENT_COLUMNS)
 
 
+def legacy_sync_pass(catalog: Catalog, mark) -> DataFrame:
+    """The film index that one pass of the original sync leaves, kept for comparison.
+
+    Three feeds wrote whole documents one after the other: changed films, films
+    of changed people with only those people's credits, and films of changed
+    genres with only those genres.  The last feed to write a film wins, so its
+    document may lack unchanged credits or genres.  ``feed`` names that feed.
+    """
+    changed = scan_modified_since(current_versions(catalog.film_work, []), mark).where("modified is not null").select("id")
+    genres = catalog.genre.where(F.col("modified") > ts_literal(mark))
+    linked = catalog.genre_film_work.join(genres.select(F.col("id").alias("genre_id")), "genre_id", "left_semi")
+    feeds = {
+        "film": film_documents(catalog, changed),
+        "person": legacy_partial_documents(catalog, mark),
+        "genre": film_documents(catalog.with_tables(genre=genres), linked.select("film_work_id").distinct()),
+    }
+    written = None
+    for place, (name, rows) in enumerate(feeds.items()):
+        rows = rows.select(*FILM_DOCUMENT_COLUMNS, F.lit(name).alias("feed"), F.lit(place).alias("place"))
+        written = rows if written is None else written.unionByName(rows)
+    others = [c for c in written.columns if c not in ("id", "place")]
+    last = written.groupBy("id").agg(F.max(F.struct("place", *others)).alias("last")).select("id", "last.*")
+    genre = F.when(F.size("genre") > 0, F.col("genre")).otherwise(F.array(F.lit(None).cast(S)))
+    return last.withColumn("genre", genre).select(*FILM_DOCUMENT_COLUMNS, "feed")
+
+
 # -------------------------------------------------------------------- people
 
 

@@ -21,7 +21,8 @@ from reelhouse.operators import documents as docs
 from reelhouse.operators import quality
 from reelhouse.operators.positions import with_positions
 from reelhouse.schemas import DOCUMENT_SCHEMAS, FILM_DOCUMENT_COLUMNS
-from reelhouse.sinks.store import VersionedStore, append_marks, stored_mark, upsert
+from reelhouse.sinks.buckets import BUCKETS, BucketedIndexes, Change
+from reelhouse.sinks.store import append_marks, stored_mark
 from reelhouse.sources.catalog import Catalog, scan_modified_since, ts_literal
 
 SYNC_JOBS = ("movies", "person", "genre")
@@ -132,13 +133,45 @@ class SyncResult:
     counts: dict[str, tuple[int, int]]
 
 
+def people_to_rebuild(catalog: Catalog, mark: datetime, bound: datetime | None) -> DataFrame:
+    """Ids of people whose document a pass over (mark, bound] must renew.
+
+    A person's document lists their existing films, so people credited on films
+    that changed themselves are renewed too.
+    """
+    films = changed_ids(catalog_as_of(catalog, bound).film_work, mark, bound).select(F.col("id").alias("film_work_id"))
+    credited = catalog.person_film_work.join(films, "film_work_id", "left_semi").select(F.col("person_id").alias("id"))
+    return changed_ids(catalog.person, mark, bound).unionByName(credited).distinct()
+
+
+def of_people(catalog: Catalog, ids: DataFrame | None) -> Catalog:
+    """The catalog with only some people and their credits, so that other credits are never grouped."""
+    if ids is None:
+        return catalog
+    credits = catalog.person_film_work.join(ids.select(F.col("id").alias("person_id")), "person_id", "left_semi")
+    people = catalog.person.join(ids, "id", "left_semi")
+    return catalog.with_tables(person=people, person_film_work=credits.select(catalog.person_film_work.columns))
+
+
+def sync_people(index: IndexSync, catalog: Catalog, mark: datetime | None, bound: datetime | None) -> DataFrame:
+    """Renew the person index over (mark, bound] and return the documents written.
+
+    People to renew who have no valid document any more lose their stored one.
+    """
+    ids = None if mark is None else _materialize(people_to_rebuild(catalog, mark, bound), f"{index.root}/stage/people")
+    found = docs.person_documents(of_people(catalog_as_of(catalog, bound), ids))
+    batch = _materialize(quality.split_valid(found, "person")[0], f"{index.root}/stage/person")
+    index.store.upsert({"person": Change(batch, ids)})
+    return batch
+
+
 class IndexSync:
     """Film, person and genre indexes kept under ``root``, with their marks."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.store = VersionedStore(spark, f"{self.root}/indexes")
+        self.store = BucketedIndexes(spark, f"{self.root}/indexes", buckets)
         self.marks_path = f"{self.root}/sync_marks"
 
     def index(self, name: str) -> DataFrame:
@@ -168,24 +201,15 @@ class IndexSync:
         movies = docs.film_documents(as_of, film_ids)
         movies_ok, movie_rejects = quality.split_valid(movies, "movies")
 
-        people_docs, people_out = docs.person_documents_and_rejects(as_of)
+        people_changed = None if full else people_to_rebuild(catalog, mark, bound)
+        people_docs, people_out = docs.person_documents_and_rejects(of_people(as_of, people_changed))
         # People with a role but no name fail the document rules below;
         # only those without any role are rejected here.
         people_out = people_out.where(F.array_contains("errors", "role_missing"))
         genre_docs = docs.genre_documents(as_of.genre)
-        rebuilt = {"movies": film_ids, "person": None, "genre": None}
+        genres_changed = None
         if not full:
-            # A person's document lists their existing films, so people credited
-            # on films that changed themselves are rebuilt too.
-            films_changed = changed_ids(as_of.film_work, mark, bound).select(F.col("id").alias("film_work_id"))
-            credited = catalog.person_film_work.join(films_changed, "film_work_id", "left_semi").select(
-                F.col("person_id").alias("id")
-            )
-            people_changed = changed_ids(catalog.person, mark, bound).unionByName(credited).distinct()
             genres_changed = changed_ids(catalog.genre, mark, bound)
-            rebuilt |= {"person": people_changed, "genre": genres_changed}
-            people_docs = people_docs.join(people_changed, "id", "left_semi")
-            people_out = people_out.join(people_changed, "id", "left_semi")
             genre_docs = genre_docs.join(genres_changed, "id", "left_semi")
         people_ok, people_bad = quality.split_valid(people_docs, "person")
         genres_ok, genre_bad = quality.split_valid(genre_docs, "genre")
@@ -205,18 +229,18 @@ class IndexSync:
         )
         rejects = _materialize(rejects, f"{self.root}/rejects/pass")
 
-        current = self.store.latest_versions()
-        old = {name: self.store.read_version(current.get(name), DOCUMENT_SCHEMAS[name]) for name in SYNC_JOBS}
-        for name, ids in rebuilt.items():
-            if ids is not None:
-                old[name] = old[name].join(ids.select(F.col(ids.columns[0]).alias("id")), "id", "left_anti")
-        self.store.publish_many(
+        rebuilt, current = film_ids, batch
+        if deleted_films is not None:
+            gone = deleted_films.select(F.col(deleted_films.columns[0]).alias("id"))
+            current = batch.join(gone, "id", "left_anti").select(batch.columns)
+            if film_ids is not None:
+                rebuilt = film_ids.select(F.col(film_ids.columns[0]).alias("id")).unionByName(gone)
+        self.store.upsert(
             {
-                "movies": upsert(old["movies"], batch, deleted=deleted_films),
-                "person": upsert(old["person"], people_batch),
-                "genre": upsert(old["genre"], genre_batch),
-            },
-            current,
+                "movies": Change(current, rebuilt),
+                "person": Change(people_batch, people_changed),
+                "genre": Change(genre_batch, genres_changed),
+            }
         )
         new_mark = next_watermark(catalog, mark, bound).first()["mark"]
         if advance:
@@ -310,6 +334,9 @@ def sync_until_caught_up(
                 sync.run_pass(catalog, None, bound)
             break
         films = changed_films(catalog, mark, limit).select("film_work_id")
+        if mark is None:  # no later pass would find films without a change time
+            undated = catalog.film_work.where(F.col("modified").isNull()).select(F.col("id").alias("film_work_id"))
+            films = films.unionByName(undated).distinct()
         films = with_positions(films, [F.col("film_work_id")]).checkpoint()
         steps = max(-(-films.count() // pass_size), 1)
         for step in range(steps):

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelhouse.functions.scalar import exact_time
 from reelhouse.schemas import ALL_SCHEMAS, CATALOG_SCHEMAS
 
 
@@ -95,7 +96,7 @@ def scan_catalog(catalog: Catalog) -> DataFrame:
 
 
 def ts_literal(value: datetime | None) -> Column | None:
-    return None if value is None else F.lit(value).cast("timestamp")
+    return None if value is None else F.lit(exact_time(value)).cast("timestamp")
 
 
 def scan_modified_since(df: DataFrame, mark: datetime | None, bound: datetime | None = None) -> DataFrame:

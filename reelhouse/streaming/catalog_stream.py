@@ -20,8 +20,8 @@ from reelhouse.session import read_if_present
 from reelhouse.operators import documents as docs
 from reelhouse.operators import edits as edit_ops
 from reelhouse.schemas import ALL_SCHEMAS, CATALOG_SCHEMAS, FILM_DOCUMENT, FILM_DOCUMENT_COLUMNS
+from reelhouse.sinks.buckets import BucketedIndexes, Change
 from reelhouse.sinks.snapshots import write_snapshot
-from reelhouse.sinks.store import VersionedStore, upsert
 from reelhouse.sources.catalog import Catalog, read_catalog, table_path
 
 
@@ -62,7 +62,7 @@ class StreamingIndexSync:
         self.spark = spark
         self.work = work.rstrip("/")
         self.received = f"{self.work}/received"
-        self.store = VersionedStore(spark, f"{self.work}/indexes")
+        self.store = BucketedIndexes(spark, f"{self.work}/indexes")
 
     def received_catalog(self) -> Catalog:
         tables = {}
@@ -90,9 +90,8 @@ class StreamingIndexSync:
             .distinct()
         )
         rebuilt = docs.film_documents(catalog, affected)
-        version = batch_id + 1
-        base = self.store.read_before("movies", version, FILM_DOCUMENT)
-        self.store.publish("movies", upsert(base, rebuilt), version=version, fresh_folder=True)
+        # A replayed batch writes the same documents again.
+        self.store.upsert({"movies": Change(rebuilt, affected)})
 
     def index(self) -> DataFrame:
         return self.store.read("movies", FILM_DOCUMENT).select(*FILM_DOCUMENT_COLUMNS)
