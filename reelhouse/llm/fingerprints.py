@@ -7,7 +7,7 @@ adding or subtracting its vector.  A paragraph's vector has two parts:
 - eight hashes of the whole paragraph, summed modulo 2**32.  Texts with the
   same paragraphs have equal sums; other texts do not, for all practical
   purposes.
-- counts of hash bits over its phrases, summed modulo 2**20.  Phrases are all
+- counts of hash bits over its phrases, summed modulo 2**32.  Phrases are all
   pairs of neighbouring words, or of characters in scripts without spaces, so
   an edit changes only those around it, also in short texts, and the angle
   between two such vectors tells how much two texts share.
@@ -29,8 +29,8 @@ LINE_ENDS = r"\s*\n\s*"
 WORD_END = r"\s+|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 PARAGRAPH_SEEDS = 4
 PHRASE_SEEDS = 2
-LANE_BITS = 20  # three counts share a long
-GROUP_BITS = 4  # so do fifteen counts over a group of phrases
+LANE_BITS = 32  # two counts share a long
+GROUP_BITS = 4  # so do fifteen counts over a group of phrases; the topmost bits stay free for the sign
 GROUP = (1 << GROUP_BITS) - 1
 NEIGHBOURHOOD = 1024
 BROADCAST_ROWS = 1_000_000
@@ -50,7 +50,7 @@ def fingerprints(frame: DataFrame, texts: Mapping[str, str], by: Sequence[str])
 
     ``by`` must tell rows apart.  A fingerprint is an array of longs: eight
     paragraph sums, the number of phrases, and counts of phrase-hash bits,
-    three to a long.  A null text has the fingerprint of an empty one.
+    two to a long.  A null text has the fingerprint of an empty one.
     """
     whole = {name: F.coalesce(F.col(text), F.lit("")) for name, text in texts.items()}
     phrases = [_phrase_groups(text) for text in whole.values()]
@@ -67,7 +67,7 @@ def fingerprints(frame: DataFrame, texts: Mapping[str, str], by: Sequence[str])
     ends = [f"_end_{name}" for name in texts]
     rows = rows.select(*by, *sums, *ends, F.posexplode_outer("_all").alias("_at", "_phrase"))
     rows = rows.select(*by, *sums, *ends, "_at", F.size("_phrase").alias("_size"), *_group_counts(F.col("_phrase")))
-    each = F.lit(GROUP * (1 | 1 << LANE_BITS | 1 << 2 * LANE_BITS))
+    each = F.lit(GROUP * (1 | 1 << LANE_BITS))
     totals, start = [], F.lit(0)
     for name in texts:
         own = (F.col("_at") >= start) & (F.col("_at") < F.col(f"_end_{name}"))
@@ -106,7 +106,7 @@ def _phrase_groups(text: Column) -> Column:
 
 def _group_counts(group: Column) -> list[Column]:
     """Counts of hash bits over a group of phrases, fifteen to a long."""
-    each = F.lit(sum(1 << by for by in range(0, 3 * LANE_BITS, GROUP_BITS)))
+    each = F.lit(sum(1 << by for by in range(0, 2 * LANE_BITS - GROUP_BITS, GROUP_BITS)))
     found = []
     for seed in range(PHRASE_SEEDS):
         for k in range(GROUP_BITS):
@@ -147,9 +147,11 @@ def likeness(a: Column, b: Column) -> Column:
         low = F.lit((1 << LANE_BITS) - 1)
 
         def lane(by: int) -> Column:
-            return F.transform(counts, lambda x: F.shiftrightunsigned(x, by).bitwiseAND(low))
+            # Every eighth long has only its lower count.
+            held = F.filter(counts, lambda _, k: (k + 1) % (LANE_BITS // GROUP_BITS) != 0) if by else counts
+            return F.transform(held, lambda x: F.shiftrightunsigned(x, by).bitwiseAND(low))
 
-        lanes = [lane(k * LANE_BITS) for k in range(3)]
+        lanes = [lane(k * LANE_BITS) for k in range(2)]
         return F.transform(F.concat(*lanes), lambda x: 2.0 * x - size)
 
     def dot(x: Column, y: Column) -> Column:

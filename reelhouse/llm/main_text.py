@@ -18,6 +18,7 @@ import re
 from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,6 @@ from pyspark.sql import functions as F
 from reelhouse.llm.logistic import fit
 
 SAMPLE_PAGES = 300
-LEAST_BLOCKS = 500
 NEXT_EDGE = 0.5
 PARENT_EDGE = 0.5
 DEFAULT_WEIGHTS = (2.0, -4.0, 1.0, 1.5, 5.0, -6.0, -2.5)
@@ -50,7 +50,7 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog"}
 # Names such as "no-sidebar" and "has-sidebar" describe the layout around the main text.
 BOILERPLATE_NAMES = re.compile(
-    r"(?:^|\s|(?<!\bno)(?<!\bhas)(?<!\bwith)(?<!\bwithout)[_-])(?:nav\w*|menu\w*|footer\w*|(?:site|page|top)[_-]?header|masthead|side-?bar\w*|ads?|advert\w*|banner\w*|sponsor\w*"
+    r"(?:^|\s|(?<!\bno)(?<!\bhas)(?<!\bwith)(?<!\bwithout)[_-])(?:nav\w*|menu\w*|footer\w*|(?:site|top)[_-]?header|masthead|side-?bar\w*|ads?|advert\w*|banner\w*|sponsor\w*"
     r"|promo\w*|cookie\w*|consent\w*|gdpr|notice\w*|popup\w*|modal\w*|newsletter\w*|subscri\w*|sign-?up|login|share\w*|social\w*"
     r"|related\w*|recommend\w*|comments?|comment-?\w*|disqus\w*|repl(?:y|ies)|breadcrumb\w*|pagination|pager|widget\w*|toolbar"
     r"|copyright|navigation|contentinfo|complementary|search|alert)(?=$|[\s_-])",
@@ -88,6 +88,16 @@ class Block:
         return math.log1p(size) / 3, self.link_share, float(ends), float(self.heading), float(said > 0), float(said < 0), 1.0
 
 
+class Element(NamedTuple):
+    """An open element, with what its text needs to know about the elements around it."""
+
+    tag: str
+    number: int
+    hints: tuple[Hint, ...]
+    parent: int  # the element around the nearest block-level one
+    heading: bool
+
+
 def _hint(tag: str, attributes: str, element: int, outer: Hint | None) -> Hint | None:
     """What an element says about its text, if anything; ``outer`` is the nearest hint around it."""
     if tag in BOILERPLATE_TAGS or tag == "header" and not (outer and outer.content):
@@ -121,7 +131,8 @@ def _settle(found: list[Block]) -> None:
 def blocks(page: str) -> list[Block]:
     """The page's blocks in order, references decoded and white space reduced to single spaces."""
     found: list[Block] = []
-    stack: list[tuple[str, int, tuple[Hint, ...]]] = [("", 0, ())]  # open elements: tag, number, hints
+    stack = [Element("", 0, (), 0, False)]
+    open_tags: Counter[str] = Counter()
     parts: list[str] = []
     linked = at = number = links = 0
 
@@ -129,13 +140,16 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(entities.unescape("".join(parts)).split())
         if text:
-            owner = next(x for x in reversed(stack) if x[0] not in INLINE)
-            parent = stack[max(stack.index(owner) - 1, 0)][1]
-            share = min(linked / len(text), 1.0)
-            found.append(Block(text, parent, stack[-1][2], share, any(x[0] in HEADINGS for x in stack)))
+            top = stack[-1]
+            found.append(Block(text, top.parent, top.hints, min(linked / len(text), 1.0), top.heading))
         parts.clear()
         linked = 0
 
+    def drop(place: int) -> None:
+        open_tags.subtract(element.tag for element in stack[place:])
+        del stack[place:]
+
+    page += ">"  # ends a tag that the page breaks off in, or every later "<" would be followed to the end
     for token in TOKEN.finditer(page):
         if token.start() > at:
             parts.append(page[at : token.start()])
@@ -151,26 +165,27 @@ def blocks(page: str) -> list[Block]:
         if not inline:
             close()
         if token[2]:
-            place = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-            if place:
-                del stack[place:]
+            if open_tags[tag]:
+                drop(next(k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag))
         elif tag not in VOID:
             if not inline:
-                if tag in REPEATED and stack[-1][0] == tag:
-                    stack.pop()
+                if tag in REPEATED and stack[-1].tag == tag:
+                    drop(len(stack) - 1)
                 for k in range(len(stack) - 1, 0, -1):  # a new block ends an open paragraph
-                    if stack[k][0] == "p":
-                        del stack[k:]
+                    if stack[k].tag == "p":
+                        drop(k)
                         break
-                    if stack[k][0] not in INLINE:
+                    if stack[k].tag not in INLINE:
                         break
             number += 1
-            hints = stack[-1][2]
-            hint = _hint(tag, token[4], number, hints[-1] if hints else None)
-            stack.append((tag, number, (*hints, hint) if hint else hints))
+            top = stack[-1]
+            hint = _hint(tag, token[4], number, top.hints[-1] if top.hints else None)
+            hints = (*top.hints, hint) if hint else top.hints
+            stack.append(Element(tag, number, hints, top.parent if inline else top.number, top.heading or tag in HEADINGS))
+            open_tags[tag] += 1
         if tag == "a":
             links = 0 if token[2] else 1
-    parts.append(page[at:])
+    parts.append(page[at:-1])
     close()
     _settle(found)
     return found
@@ -246,8 +261,8 @@ def learn_weights(pages: DataFrame, key: str = "page_id", html: str = "html", ma
     The sample is the ``max_pages`` pages with the smallest hashed keys.  Each
     block counts twice, with its hint and without: so what is learned about
     texts (how long content is, how much of it is links, ...) also serves pages
-    whose markup says nothing.  ``DEFAULT_WEIGHTS`` are used if the sample
-    doesn't have both kinds or has fewer than ``LEAST_BLOCKS`` such blocks.
+    whose markup says nothing.  Learning starts from ``DEFAULT_WEIGHTS``, which
+    the less is changed the fewer such blocks there are.
     """
     chosen = pages.select(key).orderBy(F.xxhash64(key), key).limit(max_pages)
     sample = pages.select(key, html).join(F.broadcast(chosen), key, "left_semi").where(F.col(html).isNotNull())
@@ -259,10 +274,8 @@ def learn_weights(pages: DataFrame, key: str = "page_id", html: str = "html", ma
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64()))], ["row"])
 
     rows = sorted(row.row for row in sample.select(html).mapInArrow(extract, "row array<double>").collect())
-    table = np.array(rows, np.float32).reshape(len(rows), -1)
-    if len(rows) < 2 * LEAST_BLOCKS or table[:, -1].min() == table[:, -1].max():
-        return DEFAULT_WEIGHTS
-    return tuple(fit(table[:, :-1], table[:, -1]).tolist())
+    table = np.array(rows, np.float32)
+    return tuple(fit(table[:, :-1], table[:, -1], prior=np.array(DEFAULT_WEIGHTS)).tolist()) if rows else DEFAULT_WEIGHTS
 
 
 def extract(pages: DataFrame, weights: tuple[float, ...] = DEFAULT_WEIGHTS, html: str = "html", name: str = "text") -> DataFrame:

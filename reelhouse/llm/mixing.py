@@ -9,6 +9,7 @@ that turn the present counts into the raked ones.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 from functools import reduce
 
@@ -19,6 +20,9 @@ from reelhouse.session import checkpoint_root
 
 TOLERANCE = 1e-4
 SWEEPS_PER_CHECK = 4
+MOST_CHECKS = 15
+LEAST_RATE = 0.01
+MISSED = 0.01  # of all weight, before a target counts as missed
 BROADCAST_CELLS = 100_000
 
 
@@ -27,13 +31,15 @@ def rake(cells: DataFrame, weight: str, targets: Mapping[str, Column], tolerance
 
     ``targets`` has, for each dimension, the wanted weight of the cell's value
     in it; only the proportions count.  A null is a value like any other.
-    Sweeps go on until none changes a cell by more than ``tolerance`` of
-    itself.
+    Sweeps go on until one moves no more than ``tolerance`` of the total
+    weight.  Targets can contradict each other, as when a rare source holds
+    most of a rare language; then sweeps end after a fixed number, and a warning
+    says how far the sums stay off.
     """
     checkpoint_root(cells.sparkSession)
     frame = cells.withColumns({f"_to_{name}": target.cast("double") for name, target in targets.items()})
     frame = frame.withColumn("raked", F.col(weight).cast("double"))
-    while True:
+    for _ in range(MOST_CHECKS):
         for sweep in range(SWEEPS_PER_CHECK):
             if sweep == SWEEPS_PER_CHECK - 1:
                 frame = frame.withColumn("_before", F.col("raked"))
@@ -41,9 +47,21 @@ def rake(cells: DataFrame, weight: str, targets: Mapping[str, Column], tolerance
                 now = F.sum("raked").over(Window.partitionBy(name))
                 frame = frame.withColumn("raked", F.when(now > 0, F.col("raked") * F.col(f"_to_{name}") / now).otherwise(0.0))
         frame = frame.checkpoint()
-        change = F.max(F.when(F.col("_before") > 0, F.abs(F.col("raked") / F.col("_before") - 1)))
-        if (frame.agg(change).first()[0] or 0.0) <= tolerance:
-            return frame.drop("_before", *(f"_to_{name}" for name in targets))
+        moved = F.sum(F.abs(F.col("raked") - F.col("_before"))) / F.sum("raked")
+        if (frame.agg(moved).first()[0] or 0.0) <= tolerance:
+            break
+    _warn_of_missed_targets(frame, list(targets))
+    return frame.drop("_before", *(f"_to_{name}" for name in targets))
+
+
+def _warn_of_missed_targets(frame: DataFrame, dimensions: list[str]) -> None:
+    for name in dimensions:
+        sums = frame.groupBy(name).agg(F.sum("raked").alias("now"), F.first(f"_to_{name}").alias("to"))
+        totals = sums.agg(F.sum("now").alias("all_now"), F.sum("to").alias("all_to"))
+        off = F.abs(F.col("now") / F.col("all_now") - F.col("to") / F.col("all_to"))
+        worst = sums.join(F.broadcast(totals)).select(F.max(F.struct(off.alias("off"), F.col(name).cast("string").alias("value")))).first()[0]
+        if worst is not None and (worst["off"] or 0.0) > MISSED:
+            warnings.warn(f"the targets cannot all be met: {name} {worst['value']!r} is off by {worst['off']:.1%} of all weight", stacklevel=3)
 
 
 def tempered(cells: DataFrame, weight: str, powers: Mapping[str, float]) -> tuple[DataFrame, dict[str, Column]]:
@@ -69,22 +87,25 @@ def mix(
     A row's fate depends on its key and ``seed`` alone, so a repeated task or run
     draws the same sample and rows with equal keys stay or go together.
     Documents without tokens (null or 0) have no weight to calibrate and are
-    kept once.
+    kept once.  No kind of document disappears: rates are at least
+    ``LEAST_RATE``, and the document of each kind that would be drawn first
+    always stays.  An existing column named like ``rate`` is replaced.
     """
     dimensions = [*powers]
-    cells = documents.where(F.col(tokens) > 0).groupBy(*dimensions).agg(F.sum(tokens).alias("_tokens"))
+    drawn = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(seed)), 11) / F.lit(float(1 << 53))
+    cells = documents.where(F.col(tokens) > 0).groupBy(*dimensions).agg(F.sum(tokens).alias("_tokens"), F.min(drawn).alias("_least"))
     cells, targets = tempered(cells, "_tokens", powers)
     cells = rake(cells.checkpoint(), "_tokens", targets)
     scale, n = cells.agg(F.sum("_tokens") / F.sum("raked"), F.count(F.lit(1))).first()
     wanted = F.col("raked") / F.col("_tokens") * F.lit(scale)
-    rates = cells.select(*(F.col(name).alias(f"_{name}") for name in dimensions), wanted.alias("_rate"))
+    rates = cells.select(*(F.col(name).alias(f"_{name}") for name in dimensions), F.greatest(wanted, F.lit(LEAST_RATE)).alias("_rate"), "_least")
     same = reduce(Column.__and__, (F.col(name).eqNullSafe(F.col(f"_{name}")) for name in dimensions))
-    drawn = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(seed)), 11) / F.lit(float(1 << 53))
     found = documents.join(F.broadcast(rates) if n <= BROADCAST_CELLS else rates, same, "left")
     found = found.withColumn(rate, F.when(F.col(tokens) > 0, F.col("_rate")).otherwise(1.0))
     copies = F.floor(rate) + (drawn < F.col(rate) - F.floor(rate)).cast("int")
+    copies = F.greatest(copies, F.coalesce(drawn <= F.col("_least"), F.lit(False)).cast("int"))
     found = found.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
-    return found.drop("_copy", "_rate", *(f"_{name}" for name in dimensions))
+    return found.drop("_copy", "_rate", "_least", *(f"_{name}" for name in dimensions))
 
 
 def topic(text: Column, rules: Mapping[str, str], default: str) -> Column:

@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.llm import fingerprints, jobs, language, mixing, similar_documents, toxicity
@@ -55,6 +56,16 @@ def test_fingerprints_ignore_paragraph_order_and_can_be_combined(spark):
     assert near[1, 2][0] == 1 and near[1, 5][0] > 0.3 > near[4, 5][0]
 
 
+def test_likeness_holds_for_very_long_texts(spark):
+    # A fingerprint combined with itself 22 times over is that of a text four million times as long.
+    rows = spark.createDataFrame([(k, " ".join(words(k, 300))) for k in range(2)], "k int, text string")
+    prints = fingerprints.fingerprints(rows, {"print": "text"}, ["k"]).checkpoint()
+    for _ in range(22):
+        prints = prints.select("k", fingerprints.combine(F.col("print"), F.col("print")).alias("print")).checkpoint()
+    a, b = (prints.where(F.col("k") == k).select(F.col("print").alias(f"p{k}")) for k in range(2))
+    assert a.join(b).select(fingerprints.likeness(F.col("p0"), F.col("p1"))).first()[0] < 0.4
+
+
 def test_texts_stay_alike_when_their_last_quarter_changes(spark):
     # Made-up words that all end in a vowel, without punctuation; and characters without spaces.
     draw, rows = random.Random(5), []
@@ -126,6 +137,17 @@ def test_mixing_draws_the_same_sample_again(spark):
     assert first.count() > 3000 and mixing.mix(rows.limit(0), {"source": 0.5}, "n").count() == 0
 
 
+def test_conflicting_targets_end_soon_and_keep_every_kind(spark):
+    # The small source holds most of language y, so both cannot have their shares.
+    kinds = [("small", "y")] * 1000 + [("big", "y")] * 200 + [("big", "x")] * 8800 + [("big", "z")]
+    rows = [(k, *kind, 10, "clash") for k, kind in enumerate(kinds)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, lang string, n long, rate string")
+    with pytest.warns(UserWarning, match="cannot all be met"):
+        mixed = mixing.mix(table, {"source": 0.0, "lang": 1.0}, "n")
+    assert {(r.source, r.lang) for r in mixed.select("source", "lang").distinct().collect()} == set(kinds)
+    assert dict(mixed.dtypes)["rate"] == "double"
+
+
 def test_mixed_tokens_have_the_wanted_sums_in_every_dimension(spark):
     # One source holds over half of all tokens, the smallest under a hundredth.
     sizes = {"huge": 11_000, "large": 6_000, "small": 2_800, "tiny": 200}

@@ -1,6 +1,7 @@
 """Operators on pages and vectors, on small rows made up for the tests."""
 
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -89,3 +90,15 @@ def test_nearest_vectors_equal_brute_force(spark):
         want |= {(q, rank + 1, k, -score) for rank, (score, k) in enumerate(best)}
     assert {tuple(r) for r in found.collect()} == want
     assert similar_vectors.top_k(rows.limit(0), F.lit(True), 5).count() == 0
+
+
+def test_broken_markup_takes_time_in_proportion_to_its_length():
+    for broken in ("<a ", "<div>x", "</b><i>", "<p>x<b>"):
+        started = time.process_time()
+        main_text.main_text(broken * (1_000_000 // len(broken)))
+        assert time.process_time() - started < 30, broken
+
+
+def test_titles_in_page_headers_stay():
+    page = '<article><h1 class="page-header">A title</h1><p>Some text that goes on for a while, and ends here.</p></article>'
+    assert main_text.main_text(page).startswith("A title\n")
