@@ -13,18 +13,24 @@ from reelhouse import session
 from reelhouse.llm import jobs, language, mixing, pieces, similar_documents, toxicity
 
 
+def packed(docs: DataFrame, *names: str) -> DataFrame:
+    """The documents with all columns in ``_row``, so that no operator's columns can replace them, and copies of some."""
+    return docs.select(F.struct("*").alias("_row"), *names)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no recognisable language; fill in missing languages."""
     jobs.configure(spark)
-    found = language.identify(docs, language.learn_profiles(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = language.identify(packed(docs, "text"), language.learn_profiles(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
+    lang = F.coalesce("_row.lang", "lang_pred")
+    return found.select(*(lang.alias(name) if name == "lang" else F.col("_row")[name].alias(name) for name in docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     jobs.configure(spark)
-    scored = toxicity.score(docs, jobs.toxicity_chain(spark, sf_dir))
-    return scored.where(F.col("p_toxic") < jobs.TOXIC_FROM).select(docs.columns)
+    scored = toxicity.score(packed(docs, "text"), jobs.toxicity_chain(spark, sf_dir))
+    return scored.where(F.col("p_toxic") < jobs.TOXIC_FROM).select("_row.*")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +45,8 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents so that large sources weigh less while languages and topics keep their shares."""
     jobs.configure(spark)
-    return mixing.mix(jobs.with_mixing_columns(docs), jobs.MIXTURE, "n_tokens").select(docs.columns)
+    known = jobs.with_mixing_columns(packed(docs, "doc_id", "source", "lang", "text"))
+    return mixing.mix(known, jobs.MIXTURE, "n_tokens").select("_row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
