@@ -20,7 +20,7 @@ UNDETERMINED = "und"
 PROFILE_SIZE = 300
 SAMPLE_PER_LANGUAGE = 500
 LONGEST_GRAM = 3
-SAMPLE_GROUPS = 64
+SAMPLE_GROUPS = 8
 _TABLE = 0x34000  # no letters beyond
 
 
