@@ -59,6 +59,16 @@ def unique_by_id(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["id"])
 
 
+def people_to_join(person: DataFrame, *columns: str) -> DataFrame:
+    """``person_id`` and some columns, one row per person, ready for a join with credits.
+
+    Rows with equal ids are copies, so this is one row per id.  As they were not
+    dealt out by id alone, both sides of the join are exchanged for it, and
+    Spark can split a person who holds a large share of all credits.
+    """
+    return person.select(F.col("id").alias("person_id"), *columns).distinct()
+
+
 def current_film_ids(film_work: DataFrame) -> DataFrame:
     """Distinct film ids (every stored id has a current version)."""
     return film_work.select("id").distinct()
@@ -104,7 +114,11 @@ def credited_people(
     if once_per_link:
         links = unique_rows(links)
     links = restrict_links(links, film_ids)
-    people = (unique_by_id(catalog.person) if once_per_link else catalog.person).select(F.col("id").alias("person_id"), F.col("full_name").alias("name"))
+    if once_per_link:
+        people = people_to_join(catalog.person, "full_name")
+    else:
+        people = catalog.person.select(F.col("id").alias("person_id"), "full_name")
+    people = people.withColumnRenamed("full_name", "name")
     return links.select(F.col("id").alias("link_id"), "film_work_id", "person_id", "role").join(people, "person_id")
 
 
@@ -329,14 +343,7 @@ def person_documents_and_rejects(catalog: Catalog) -> tuple[DataFrame, DataFrame
     documents = per_person.where(F.col("_best").isNotNull()).select(
         "id", "full_name", F.col("_best.role").alias("role"), F.col("_best.film_ids").alias("film_ids")
     )
-    errors = F.array_compact(
-        F.array(
-            F.when(F.col("_best").isNull(), F.lit("role_missing")),
-            F.when(F.col("full_name").isNull(), F.lit("full_name_missing")),
-        )
-    )
-    rejects = per_person.select("id", "full_name", errors.alias("errors")).where(F.size("errors") > 0)
-    return documents, rejects
+    return documents, person_rejects(catalog)
 
 
 def person_documents(catalog: Catalog) -> DataFrame:
@@ -344,7 +351,17 @@ def person_documents(catalog: Catalog) -> DataFrame:
 
 
 def person_rejects(catalog: Catalog) -> DataFrame:
-    return person_documents_and_rejects(catalog)[1]
+    """People without a role or a name, with the reasons; needs no film lists."""
+    roles = catalog.person_film_work.groupBy("person_id").agg(F.max("role").alias("_role"))
+    people = unique_by_id(catalog.person)
+    errors = F.array_compact(
+        F.array(
+            F.when(F.col("_role").isNull(), F.lit("role_missing")),
+            F.when(F.col("full_name").isNull(), F.lit("full_name_missing")),
+        )
+    )
+    found = people.join(roles, people["id"] == roles["person_id"], "left")
+    return found.select("id", "full_name", errors.alias("errors")).where(F.size("errors") > 0)
 
 
 def flatten_film_ids(wrapped: Column) -> Column:
@@ -376,7 +393,7 @@ def genre_latest(genre: DataFrame, mark=None) -> DataFrame:
 
 def film_last_change(catalog: Catalog) -> DataFrame:
     """Latest ``modified`` among each film's existing people and genres."""
-    people = unique_by_id(catalog.person).select(F.col("id").alias("person_id"), F.col("modified").alias("m"))
+    people = people_to_join(catalog.person, "modified").withColumnRenamed("modified", "m")
     by_person = (
         catalog.person_film_work.select("film_work_id", "person_id")
         .join(people, "person_id")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.documents import current_versions, unique_by_id, unique_rows
+from reelhouse.operators.documents import current_versions, people_to_join, unique_by_id, unique_rows
 from reelhouse.sources.catalog import Catalog
 
 
@@ -26,7 +26,7 @@ def film_star_join(catalog: Catalog) -> DataFrame:
     separate rows.
     """
     films = current_versions(catalog.film_work, ["title"]).select(F.col("id").alias("film_id"), "title")
-    people = unique_by_id(catalog.person).select(F.col("id").alias("person_id"), F.col("full_name").alias("person_name"))
+    people = people_to_join(catalog.person, "full_name").withColumnRenamed("full_name", "person_name")
     credits = (
         unique_rows(catalog.person_film_work)
         .select(F.col("id").alias("person_link_id"), F.col("film_work_id").alias("film_id"), "person_id", "role")
@@ -56,7 +56,7 @@ def person_film_join(catalog: Catalog) -> DataFrame:
     the distinct credited ids, so no outer join has to hold the hot person's
     links on its preserved side.
     """
-    people = unique_by_id(catalog.person).select(F.col("id").alias("person_id"), "full_name")
+    people = people_to_join(catalog.person, "full_name")
     links = unique_rows(catalog.person_film_work).select(
         "person_id", F.col("id").alias("link_id"), "role", F.col("film_work_id").alias("_film")
     )

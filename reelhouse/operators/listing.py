@@ -19,6 +19,7 @@ from reelhouse.operators.documents import (
     API_WRITER_ROLES,
     current_film_ids,
     current_versions,
+    people_to_join,
     restrict_films,
     unique_by_id,
     unique_rows,
@@ -45,7 +46,7 @@ def names_by_role(catalog: Catalog, role: str, film_ids: DataFrame | None = None
     links = unique_rows(catalog.person_film_work).where(F.col("role") == F.lit(role))
     if film_ids is not None:
         links = links.join(film_ids.select(F.col(film_ids.columns[0]).alias("film_work_id")), "film_work_id", "left_semi")
-    people = unique_by_id(catalog.person).select(F.col("id").alias("person_id"), "full_name")
+    people = people_to_join(catalog.person, "full_name")
     names = (
         links.join(people, "person_id")
         .groupBy("film_work_id")
@@ -71,7 +72,7 @@ def movie_items(catalog: Catalog, film_ids: DataFrame | None = None) -> DataFram
         ids = film_ids.select(F.col(film_ids.columns[0]).alias("film_work_id"))
         links = links.join(ids, "film_work_id", "left_semi")
         glinks = glinks.join(ids, "film_work_id", "left_semi")
-    people = unique_by_id(catalog.person).select(F.col("id").alias("person_id"), "full_name")
+    people = people_to_join(catalog.person, "full_name")
     writers = list(API_WRITER_ROLES)
     credits = (
         links.join(people, "person_id")
@@ -249,12 +250,16 @@ def movie_detail(catalog: Catalog, api_requests: DataFrame) -> DataFrame:
     )
     asked = req.where(F.col("_ref").isNotNull()).select(F.col("_ref").alias("id")).distinct()
     items = movie_items(catalog, asked)
-    out = req.join(items, req["_ref"] == items["id"], "left")
-    return out.select(
+    answered = req.where(F.col("_ref").isNotNull()).join(items, F.col("_ref") == items["id"], "left").select(
         "request_id",
         items["id"].isNotNull().alias("found"),
         *[items[c].alias(c) for c in API_ITEM_COLUMNS],
     )
+    # Malformed ids need no join, where their NULL keys would all meet in one task.
+    malformed = req.where(F.col("_ref").isNull()).select(
+        "request_id", F.lit(False).alias("found"), *[F.lit(None).cast(items.schema[c].dataType).alias(c) for c in API_ITEM_COLUMNS]
+    )
+    return answered.unionByName(malformed)
 
 
 def api_request_serving(catalog: Catalog, api_requests: DataFrame, size: int = PAGE_SIZE) -> DataFrame:

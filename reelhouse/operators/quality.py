@@ -113,7 +113,7 @@ def genre_rules() -> list[tuple[str, Column]]:
 def validate_catalog(catalog: Catalog) -> DataFrame:
     """One row per failing (table, id): current films, credit links, genres."""
     checks = (
-        ("film_work", current_versions(catalog.film_work), film_rules()),
+        ("film_work", current_versions(catalog.film_work, ["rating", "type", "certificate", "creation_date"]), film_rules()),
         ("person_film_work", unique_by_id(catalog.person_film_work), credit_rules()),
         ("genre", unique_by_id(catalog.genre), genre_rules()),
     )

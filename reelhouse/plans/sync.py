@@ -57,7 +57,8 @@ def changed_films(catalog: Catalog, mark: datetime | None, bound: datetime | Non
     by_film = changed_ids(as_of.film_work, mark, bound).select(
         F.col("id").alias("film_work_id"), F.lit(True).alias("f"), F.lit(False).alias("p"), F.lit(False).alias("g")
     )
-    people = changed_ids(catalog.person, mark, bound).select(F.col("id").alias("person_id"))
+    # Not made distinct: a semi-join needs that not, and can then be split where one person has very many credits.
+    people = scan_modified_since(catalog.person, mark, bound).select(F.col("id").alias("person_id"))
     by_person = (
         catalog.person_film_work.join(people, "person_id", "left_semi")
         .select("film_work_id", F.lit(False).alias("f"), F.lit(True).alias("p"), F.lit(False).alias("g"))
@@ -79,7 +80,7 @@ def changed_films(catalog: Catalog, mark: datetime | None, bound: datetime | Non
 def films_changed_by(catalog: Catalog, mark: datetime | None, table: str) -> DataFrame:
     """Whole documents of films linked to a person or genre changed after ``mark``."""
     if table == "person":
-        ids = changed_ids(catalog.person, mark, None).select(F.col("id").alias("person_id"))
+        ids = scan_modified_since(catalog.person, mark).select(F.col("id").alias("person_id"))
         films = catalog.person_film_work.join(ids, "person_id", "left_semi")
     else:
         ids = changed_ids(catalog.genre, mark, None).select(F.col("id").alias("genre_id"))
