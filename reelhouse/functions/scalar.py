@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 # Canonical lower-case UUID text, 8-4-4-4-12 hex digits.
 CANONICAL_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+HYPHENATED_UUID = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 # Accepted UUID spellings: 32 hex digits in either case, hyphens either all in
 # their standard places or absent, optionally wrapped in braces.  \z is the very
 # end; $ would also match before a final newline.

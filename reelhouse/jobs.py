@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelhouse import session
 from reelhouse.operators import admin
 from reelhouse.operators import documents as docs
-from reelhouse.operators import edits, intake, joins, listing, quality
+from reelhouse.operators import edits, history, intake, joins, listing, quality, relevance
 from reelhouse.plans import publish, sync
 from reelhouse.sinks import bulk, snapshots, store
 from reelhouse.sinks.buckets import BucketedIndexes
@@ -193,6 +193,16 @@ def api_request_serving(spark: SparkSession, path: str) -> DataFrame:
     return listing.api_request_serving(_catalog(spark, path), _feed(spark, path, "api_requests"))
 
 
+def genre_demand(spark: SparkSession, path: str) -> DataFrame:
+    """Which genres the API's users look at, month by month."""
+    return listing.genre_demand(_catalog(spark, path), _feed(spark, path, "api_requests"))
+
+
+def api_schema_check(spark: SparkSession, path: str) -> DataFrame:
+    """API records that break the response schema, with the page that lists them."""
+    return listing.api_schema_check(_catalog(spark, path))
+
+
 # ------------------------------------------------------------- admin
 
 
@@ -211,6 +221,11 @@ def search_genres(spark: SparkSession, path: str) -> DataFrame:
     return admin.search_genres(_catalog(spark, path), STANDARD_GENRE_SEARCH)
 
 
+def ranked_film_search(spark: SparkSession, path: str) -> DataFrame:
+    """The ten films that match each logged search text best."""
+    return relevance.ranked_film_search(docs.film_documents(_catalog(spark, path)), _feed(spark, path, "admin_searches"))
+
+
 def contains_ignore_case(spark: SparkSession, path: str) -> DataFrame:
     """Title matches of every logged film search."""
     return admin.contains_ignore_case_counts(_catalog(spark, path), _feed(spark, path, "admin_searches"))
@@ -433,6 +448,11 @@ def parse_edit_payloads(spark: SparkSession, path: str) -> DataFrame:
     return _parsed_edits(spark, path).drop("keys", "certificate", "file_path", "edited_at", "received_at")
 
 
+def film_edit_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every state of every film, with the time it held."""
+    return history.film_edit_history(_catalog(spark, path).film_work, _parsed_edits(spark, path))
+
+
 def insert_rows(spark: SparkSession, path: str) -> DataFrame:
     """New film rows from the feed's film inserts."""
     return edits.insert_rows(_parsed_edits(spark, path, with_ids=True))

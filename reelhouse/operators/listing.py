@@ -14,17 +14,19 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.scalar import is_canonical_uuid, normalize_uuid, rating_or_null
+from reelhouse.functions.scalar import HYPHENATED_UUID, is_canonical_uuid, normalize_uuid, rating_or_null
 from reelhouse.operators.documents import (
     API_WRITER_ROLES,
     current_film_ids,
     current_versions,
+    linked_genres,
     people_to_join,
     restrict_films,
     unique_by_id,
     unique_rows,
 )
 from reelhouse.operators.positions import with_positions
+from reelhouse.operators.quality import rule_errors
 from reelhouse.schemas import API_ITEM, API_ITEM_COLUMNS, S, empty_array
 from reelhouse.sources.catalog import Catalog
 
@@ -302,3 +304,45 @@ def api_request_serving(catalog: Catalog, api_requests: DataFrame, size: int = P
         "request_id", F.lit(404).cast("bigint").alias("status"), F.lit(None).cast("bigint").alias("page"), empty_array(S).alias("film_ids")
     )
     return lists.unionByName(details).unionByName(other)
+
+
+def genre_demand(catalog: Catalog, api_requests: DataFrame) -> DataFrame:
+    """Single-film calls that found their film, per UTC month and genre name.
+
+    A call counts under each of its film's genres, and under NULL when it has
+    none.  Calls are counted per film first, so a film that everybody asks for
+    is one row a month when it meets its genres.
+    """
+    calls = api_requests.where((F.col("endpoint") == "detail") & is_canonical_uuid(F.col("film_ref")))
+    calls = calls.select("request_id", F.trunc(F.to_date("requested_at"), "month").alias("month"), F.col("film_ref").alias("id")).distinct()
+    per_film = calls.groupBy("month", "id").agg(F.count(F.lit(1)).alias("calls"))
+    per_film = per_film.join(catalog.film_work, "id", "left_semi")
+    genres = linked_genres(catalog, once_per_link=False).select(F.col("film_work_id").alias("id"), F.col("name").alias("genre")).distinct()
+    return per_film.join(genres, "id", "left").groupBy("month", "genre").agg(
+        F.sum("calls").alias("requests"),
+        F.count(F.lit(1)).alias("films"),
+        F.min(F.struct(-F.col("calls"), "id"))["id"].alias("top_film"),
+    )
+
+
+# The API record's name lists and the role each one shows.
+LISTED_ROLES = {"actors": "actor", "directors": "director", "writers": "scenarist"}
+
+
+def api_schema_check(catalog: Catalog, size: int = PAGE_SIZE) -> DataFrame:
+    """Films whose API record breaks the schema that clients rely on: their page and the fields at fault.
+
+    Ids must be UUIDs, and titles, ratings, types and listed names must not be
+    NULL.  Only credits of people without a name are looked at, so the lists
+    themselves are never built.
+    """
+    nameless = catalog.person.where("full_name is null").select(F.col("id").alias("person_id"))
+    lists = catalog.person_film_work.where(F.col("role").isin(*LISTED_ROLES.values())).join(nameless, "person_id", "left_semi")
+    roles = lists.groupBy(F.col("film_work_id").alias("id")).agg(F.collect_set("role").alias("roles"))
+    films = current_versions(catalog.film_work, ["title", "rating", "type"]).join(roles, "id", "left")
+    rules = [("id", ~F.col("id").rlike(HYPHENATED_UUID))]
+    rules += [(field, F.col(field).isNull()) for field in ("title", "rating", "type")]
+    rules += [(field, F.array_contains("roles", role)) for field, role in LISTED_ROLES.items()]
+    broken = films.withColumn("rating", rating_or_null(F.col("rating"))).select("id", rule_errors(rules).alias("errors"))
+    page = F.ceil(F.col("position") / size).cast("bigint")
+    return films_by_position(catalog).join(broken.where(F.size("errors") > 0), "id").select("id", page.alias("page"), "errors")

@@ -22,6 +22,7 @@ READ_ONLY_JOBS = [
     "films_changed_by_person", "films_changed_by_genre", "late_row_lookback", "films_in_change_order",
     "bulk_ndjson", "edit_feed_dedup", "parse_edit_payloads", "update_rows", "cascade_preview",
     "propagate_deletes", "premiere_alerts", "film_star_join", "person_film_join", "film_links",
+    "film_edit_history", "genre_demand", "api_schema_check", "ranked_film_search",
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
