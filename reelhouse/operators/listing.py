@@ -1,10 +1,10 @@
 """The read API as DataFrame operations: items, pages and single-film lookups.
 
 A page is served by choosing its film ids first and aggregating links for
-those films only.  Pages are ordered by film id; positions come from
-``with_positions`` (range partitions plus per-partition offsets), so even the
-last page of a very large catalog costs one distributed sort, not a task
-that holds every id before the page.
+those films only.  Pages are ordered by film id.  Deep pages are found by
+counting the ids in blocks, a table that can be stored and kept up to date, so
+only the ids of the page's own blocks are sorted.  Answers to a whole log of
+calls need every film's position, which costs one distributed sort.
 """
 
 from __future__ import annotations
@@ -155,8 +155,38 @@ def films_by_position(catalog: Catalog) -> DataFrame:
 
 
 # Pages whose rows end within this many ids are cut from a top-k (each task
-# keeps at most this many ids); deeper pages use distributed positions.
+# keeps at most this many ids); deeper pages are found through id blocks.
 TOP_K_IDS = 10_000
+# Ids with the same first characters form a block: 4,096 of them for UUIDs.
+BLOCK_CHARS = 3
+
+
+def _block(id_: Column) -> Column:
+    return F.substring(id_, 1, BLOCK_CHARS)
+
+
+def id_blocks(films: DataFrame) -> DataFrame:
+    """(block, films): the number of distinct film ids in each block; blocks sort like their ids."""
+    return current_film_ids(films).groupBy(_block(F.col("id")).alias("block")).agg(F.count(F.lit(1)).alias("films"))
+
+
+def renewed_id_blocks(blocks: DataFrame, films: DataFrame, changed_ids: DataFrame) -> DataFrame:
+    """Stored ``blocks`` brought in line with ``films``, where films of ``changed_ids`` came or went."""
+    touched = changed_ids.select(_block(F.col("id")).alias("block")).distinct()
+    recounted = id_blocks(films.withColumn("block", _block(F.col("id"))).join(touched, "block", "left_semi"))
+    return blocks.join(touched, "block", "left_anti").unionByName(recounted)
+
+
+def _deep_page_ids(films: DataFrame, blocks: DataFrame, page: int, size: int) -> DataFrame:
+    """(id, position) of the films on a page, sorting only the blocks that the page lies in."""
+    start = (page - 1) * size
+    # One row per block, so this window is small.
+    counted = blocks.withColumn("until", F.sum("films").over(Window.orderBy("block"))).withColumn("before", F.col("until") - F.col("films"))
+    inside = counted.where((F.col("until") > start) & (F.col("before") < start + size))
+    first, last, before = inside.agg(F.min("block"), F.max("block"), F.min("before")).first()
+    near = current_film_ids(films.where((F.col("id") >= first) & (_block(F.col("id")) <= last)))
+    numbered = with_positions(near, [F.col("id").asc()]).withColumn("position", F.col("position") + before)
+    return numbered.where((F.col("position") > start) & (F.col("position") <= start + size))
 
 
 def _shallow_page(page: str | None, size: int) -> int | None:
@@ -169,14 +199,16 @@ def _shallow_page(page: str | None, size: int) -> int | None:
     return None
 
 
-def movies_page(catalog: Catalog, page: str | None, size: int = PAGE_SIZE) -> DataFrame:
+def movies_page(catalog: Catalog, page: str | None, size: int = PAGE_SIZE, blocks: DataFrame | None = None) -> DataFrame:
     """One page of API items in its envelope; no row when not found.
 
     The film count enters as a scalar subquery; the page's ids are chosen
     before any link is aggregated, from a bounded top-k for shallow pages
-    and from distributed positions for deep ones and ``last``.
+    and through id blocks for deep ones and ``last``.  ``blocks`` may be a
+    stored result of ``id_blocks``; without it, the ids are counted anew.
     """
-    count = film_count(catalog).scalar()
+    counted = film_count(catalog) if blocks is None else blocks.agg(F.coalesce(F.sum("films"), F.lit(0)).alias("count"))
+    count = counted.scalar()
     asked = resolve_page(F.lit(page).cast(S), total_pages(count, size))
     shallow = _shallow_page(page, size)
     if shallow is not None:
@@ -185,9 +217,13 @@ def movies_page(catalog: Catalog, page: str | None, size: int = PAGE_SIZE) -> Da
         numbered = top.withColumn("position", F.row_number().over(Window.orderBy("id")).cast("bigint"))
         on_page = numbered.where(F.col("position") > (shallow - 1) * size)
     else:
-        on_page = films_by_position(catalog).where(
-            (F.col("position") > (asked - 1) * size) & (F.col("position") <= asked * size)
-        )
+        pages = total_pages(F.col("count"), size)
+        number = counted.select(resolve_page(F.lit(page).cast(S), pages)).first()[0]
+        if number is None or number == 1:  # not found, or the only page
+            on_page = current_film_ids(catalog.film_work).orderBy("id").limit(size if number else 0)
+            on_page = on_page.withColumn("position", F.row_number().over(Window.orderBy("id")).cast("bigint"))
+        else:
+            on_page = _deep_page_ids(catalog.film_work, id_blocks(catalog.film_work) if blocks is None else blocks, number, size)
     items = movie_items(catalog, on_page.select("id"))
     # A global aggregate yields exactly one row (an empty list for an empty
     # page); the envelope numbers are scalar subqueries on that row.

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators import listing
 from reelhouse.operators.documents import current_film_ids
+from reelhouse.operators.positions import with_positions
 from reelhouse.sources.catalog import read_catalog
 from tests.conftest import data_dir
 
@@ -114,3 +115,38 @@ def test_page_ids_are_chosen_before_links_are_aggregated(catalog):
     plan = listing.movies_page(catalog, "2")._jdf.queryExecution().optimizedPlan().toString()
     assert "CartesianProduct" not in plan
     assert listing.movies_page(catalog, "2").select(F.size("results")).first()[0] == 50
+
+
+def test_deep_pages_sort_only_the_ids_near_them(catalog, film_ids, monkeypatch):
+    sorted_ids = []
+
+    def noted(ids, order):
+        sorted_ids.append(ids.count())
+        return with_positions(ids, order)
+
+    monkeypatch.setattr(listing, "TOP_K_IDS", 0)
+    monkeypatch.setattr(listing, "with_positions", noted)
+    blocks = listing.id_blocks(catalog.film_work).checkpoint()
+    size, pages = 7, -(-len(film_ids) // 7)
+    for page in ("2", str(pages // 2), str(pages), "last", "1"):
+        number = pages if page == "last" else int(page)
+        row = listing.movies_page(catalog, page, size, blocks).first()
+        assert [r["id"] for r in row["results"]] == film_ids[(number - 1) * size : number * size]
+        assert (row["count"], row["total_pages"]) == (len(film_ids), pages)
+    assert listing.movies_page(catalog, str(pages + 1), size, blocks).count() == 0
+    assert max(sorted_ids) < size + 5
+
+
+def test_stored_id_blocks_follow_changed_films(catalog, film_ids):
+    blocks = listing.id_blocks(catalog.film_work).checkpoint()
+    gone = catalog.film_work.where(F.col("id").isin(film_ids[:3])).select("id")
+    new = gone.select(F.concat(F.lit("zz"), "id").alias("id"))
+    films = catalog.film_work.select("id").join(gone, "id", "left_anti").unionByName(new)
+    renewed = listing.renewed_id_blocks(blocks, films, gone.unionByName(new))
+    assert sorted(renewed.collect()) == sorted(listing.id_blocks(films).collect())
+
+
+def test_last_page_of_no_films(catalog):
+    empty = catalog.with_tables(film_work=catalog.film_work.limit(0))
+    row = listing.movies_page(empty, "last").first()
+    assert (row["count"], row["total_pages"], row["next"], row["results"]) == (0, 1, None, [])
