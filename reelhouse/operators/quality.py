@@ -172,35 +172,26 @@ def duplicate_keys(catalog: Catalog) -> DataFrame:
 
 
 def _missing_parents(catalog: Catalog) -> DataFrame:
-    """Every distinct link row with flags for its missing parents."""
-    film_ids = catalog.film_work.select(F.col("id").alias("_fid")).distinct()
-    person_ids = catalog.person.select(F.col("id").alias("_pid")).distinct()
-    genre_ids = catalog.genre.select(F.col("id").alias("_gid")).distinct()
-    credits = unique_rows(catalog.person_film_work).select("id", "film_work_id", F.col("person_id").alias("parent"))
-    credits = (
-        credits.join(film_ids, credits["film_work_id"] == film_ids["_fid"], "left")
-        .join(person_ids, F.col("parent") == person_ids["_pid"], "left")
-        .select(
-            F.lit("person_film_work").alias("table"),
-            "id",
-            F.col("_fid").isNull().alias("no_film"),
-            F.col("_pid").isNull().alias("no_person"),
-            F.lit(False).alias("no_genre"),
-        )
-    )
-    genres = unique_rows(catalog.genre_film_work).select("id", "film_work_id", F.col("genre_id").alias("parent"))
-    genres = (
-        genres.join(film_ids, genres["film_work_id"] == film_ids["_fid"], "left")
-        .join(genre_ids, F.col("parent") == genre_ids["_gid"], "left")
-        .select(
-            F.lit("genre_film_work").alias("table"),
-            "id",
-            F.col("_fid").isNull().alias("no_film"),
-            F.lit(False).alias("no_person"),
-            F.col("_gid").isNull().alias("no_genre"),
-        )
-    )
-    return credits.unionByName(genres)
+    """The distinct link rows that lack a parent, with a flag for each kind of parent.
+
+    The tables meet as they are stored, so Spark can split a person who holds a
+    large share of all credits.  Repeated rows are collapsed afterwards, when few
+    are left.
+    """
+    found = None
+    for table, parents in (("person_film_work", ("film_work", "person")), ("genre_film_work", ("film_work", "genre"))):
+        links = getattr(catalog, table)
+        orphans = None
+        for parent in parents:
+            key = f"{parent}_id"
+            ids = getattr(catalog, parent).select(F.col("id").alias(key))
+            part = links.join(ids, key, "left_anti").select(*links.columns, F.lit(parent).alias("parent"))
+            orphans = part if orphans is None else orphans.unionByName(part)
+        lacking = {"no_film": "film_work", "no_person": "person", "no_genre": "genre"}
+        flags = [F.bool_or(F.col("parent") == parent).alias(flag) for flag, parent in lacking.items()]
+        rows = orphans.groupBy(*links.columns).agg(*flags).select(F.lit(table).alias("table"), "id", *lacking)
+        found = rows if found is None else found.unionByName(rows)
+    return found
 
 
 def orphan_links(catalog: Catalog) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse import jobs
-from reelhouse.operators import documents, joins, listing
+from reelhouse.operators import documents, joins, listing, quality
 from reelhouse.plans import sync
 from tests.catalog_fixture import MARK, NEW, small_catalog
 from tests.conftest import data_dir
@@ -59,6 +59,10 @@ PERSON_JOINS = {
     "film_star_join": joins.film_star_join,
     "person_film_join": joins.person_film_join,
     "film_last_change": documents.film_last_change,
+    "orphan_links": quality.orphan_links,
+    "api_schema_check": lambda catalog: listing.api_schema_check(
+        catalog.with_tables(person=catalog.person.withColumn("full_name", F.lit(None).cast("string")))  # only nameless people meet credits
+    ),
     "changed_films": lambda catalog: sync.changed_films(catalog, MARK, NEW),
 }
 
