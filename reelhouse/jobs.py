@@ -583,10 +583,7 @@ def person_film_join(spark: SparkSession, path: str) -> DataFrame:
 def film_links(spark: SparkSession, path: str) -> DataFrame:
     """Links of the films on the standard API page."""
     catalog = _catalog(spark, path)
-    size = listing.PAGE_SIZE
-    page = listing.films_by_position(catalog).where(
-        (F.col("position") > (STANDARD_PAGE - 1) * size) & (F.col("position") <= STANDARD_PAGE * size)
-    )
+    page = listing.ids_on_page(catalog, str(STANDARD_PAGE))
     return joins.film_links(catalog, page.select("id"))
 
 

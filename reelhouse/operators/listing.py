@@ -199,31 +199,38 @@ def _shallow_page(page: str | None, size: int) -> int | None:
     return None
 
 
+def _counted(catalog: Catalog, blocks: DataFrame | None) -> DataFrame:
+    return film_count(catalog) if blocks is None else blocks.agg(F.coalesce(F.sum("films"), F.lit(0)).alias("count"))
+
+
+def ids_on_page(catalog: Catalog, page: str | None, size: int = PAGE_SIZE, blocks: DataFrame | None = None) -> DataFrame:
+    """(id, position) of the films on a page; empty when it is not found.
+
+    They come from a bounded top-k for shallow pages and through id blocks for
+    deep ones and ``last``.  ``blocks`` may be a stored result of ``id_blocks``;
+    without it, the ids are counted anew.
+    """
+    number = shallow = _shallow_page(page, size)
+    if shallow is None:
+        pages = total_pages(F.col("count"), size)
+        number = _counted(catalog, blocks).select(resolve_page(F.lit(page).cast(S), pages)).first()[0]
+        if number is not None and number > 1:
+            return _deep_page_ids(catalog.film_work, id_blocks(catalog.film_work) if blocks is None else blocks, number, size)
+    top = current_film_ids(catalog.film_work).orderBy("id").limit((number or 0) * size)
+    # The limit has already gathered these few rows.
+    numbered = top.withColumn("position", F.row_number().over(Window.orderBy("id")).cast("bigint"))
+    return numbered.where(F.col("position") > ((number or 1) - 1) * size)
+
+
 def movies_page(catalog: Catalog, page: str | None, size: int = PAGE_SIZE, blocks: DataFrame | None = None) -> DataFrame:
     """One page of API items in its envelope; no row when not found.
 
     The film count enters as a scalar subquery; the page's ids are chosen
-    before any link is aggregated, from a bounded top-k for shallow pages
-    and through id blocks for deep ones and ``last``.  ``blocks`` may be a
-    stored result of ``id_blocks``; without it, the ids are counted anew.
+    before any link is aggregated (see ``ids_on_page``).
     """
-    counted = film_count(catalog) if blocks is None else blocks.agg(F.coalesce(F.sum("films"), F.lit(0)).alias("count"))
-    count = counted.scalar()
+    count = _counted(catalog, blocks).scalar()
     asked = resolve_page(F.lit(page).cast(S), total_pages(count, size))
-    shallow = _shallow_page(page, size)
-    if shallow is not None:
-        top = current_film_ids(catalog.film_work).orderBy("id").limit(shallow * size)
-        # At most ``shallow * size`` rows remain, already gathered by the limit.
-        numbered = top.withColumn("position", F.row_number().over(Window.orderBy("id")).cast("bigint"))
-        on_page = numbered.where(F.col("position") > (shallow - 1) * size)
-    else:
-        pages = total_pages(F.col("count"), size)
-        number = counted.select(resolve_page(F.lit(page).cast(S), pages)).first()[0]
-        if number is None or number == 1:  # not found, or the only page
-            on_page = current_film_ids(catalog.film_work).orderBy("id").limit(size if number else 0)
-            on_page = on_page.withColumn("position", F.row_number().over(Window.orderBy("id")).cast("bigint"))
-        else:
-            on_page = _deep_page_ids(catalog.film_work, id_blocks(catalog.film_work) if blocks is None else blocks, number, size)
+    on_page = ids_on_page(catalog, page, size, blocks)
     items = movie_items(catalog, on_page.select("id"))
     # A global aggregate yields exactly one row (an empty list for an empty
     # page); the envelope numbers are scalar subqueries on that row.
