@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,3 +117,13 @@ def test_entity_labels_and_filter_values(fixture_catalog):
     values = {(r["field"], r["value"]): r["position"] for r in admin.filter_values(fixture_catalog).collect()}
     assert values[("type", "movie")] == 1 and values[("type", "tv_show")] == 2
     assert values[("full_name", "Ann")] == 1 and values[("full_name", "Eve")] == 4
+
+
+def test_pairs_of_needle_and_title_are_counted_before_any_shuffle(spark):
+    films = spark.createDataFrame([(str(k), f"Common title {k}") for k in range(50)], "id string, title string")
+    needles = spark.createDataFrame([(1, "common"), (2, "COMMON"), (3, "title 7"), (4, "tle%")], "search_id long, needle string")
+    found = count_title_matches(films, needles)
+    assert {r["search_id"]: r["matches"] for r in found.collect()} == {1: 50, 2: 50, 3: 1, 4: 0}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\((.*)\)", plan)
+    assert keys and not any("needle" in k and re.search(r"\b(id|_title)#", k) for k in keys)
