@@ -110,3 +110,30 @@ def test_full_build_counts(spark):
     assert out["person"][:2] == (4, 1)
     assert out["genre"][:2] == (3, 0)
     assert {v[2] for v in out.values()} == {NEW}
+
+
+def test_catching_up_rebuilds_each_film_once_in_passes_of_bounded_size(spark, monkeypatch):
+    catalog = read_catalog(spark, data_dir("sf0.001"))
+    bound = dt.datetime(2027, 6, 1)
+    index = sync.IndexSync(spark, tempfile.mkdtemp(prefix="reelhouse-sync-"))
+    sizes, upsert = [], index.store.upsert
+
+    def counted(changes):
+        sizes.append(changes["movies"].replaced.count())
+        upsert(changes)
+
+    monkeypatch.setattr(index.store, "upsert", counted)
+    found = sync.sync_until_caught_up(index, catalog, None, bound, 60)
+    assert max(sizes) <= 60 and sum(sizes) == catalog.film_work.select("id").distinct().count()
+    assert store.read_marks(spark, index.marks_path).where("sync_job = 'movies'").count() == len(sizes)
+
+    # Stopped after some passes, another run goes on from the stored mark to the same indexes.
+    stopped = sync.IndexSync(spark, tempfile.mkdtemp(prefix="reelhouse-sync-"))
+    backlog = sync.Backlog(stopped, catalog, None, bound, 60)
+    for number in (1, 2):
+        backlog.run(number)
+    assert stopped.mark() == backlog.marks[1] is not None
+    assert same(sync.sync_until_caught_up(stopped, catalog, None, bound, 60), found)
+    for name in ("person", "genre"):
+        a, b = index.index(name), stopped.index(name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
