@@ -199,8 +199,14 @@ class IndexSync:
         full = mark is None
         if film_ids is None:
             film_ids = None if full else changed_films(catalog, mark, bound).select("film_work_id")
-        movies = docs.film_documents(as_of, film_ids)
-        movies_ok, movie_rejects = quality.split_valid(movies, "movies")
+        # Checked documents are written once and read back, so the upsert, the
+        # rejects, the returned rows and the counts all come from one build.
+        stage = f"{self.root}/stage"
+
+        def built(documents: DataFrame, index: str) -> tuple[DataFrame, DataFrame]:
+            return quality.split_checked(_materialize(quality.with_errors(documents, index), f"{stage}/{index}"))
+
+        batch, movie_rejects = built(docs.film_documents(as_of, film_ids), "movies")
 
         people_changed = None if full else people_to_rebuild(catalog, mark, bound)
         people_docs, people_out = docs.person_documents_and_rejects(of_people(as_of, people_changed))
@@ -212,15 +218,8 @@ class IndexSync:
         if not full:
             genres_changed = changed_ids(catalog.genre, mark, bound)
             genre_docs = genre_docs.join(genres_changed, "id", "left_semi")
-        people_ok, people_bad = quality.split_valid(people_docs, "person")
-        genres_ok, genre_bad = quality.split_valid(genre_docs, "genre")
-
-        # The rebuilt batch is written once and read back, so the upsert,
-        # the returned rows and the counts all see the same documents.
-        stage = f"{self.root}/stage"
-        batch = _materialize(movies_ok, f"{stage}/movies")
-        people_batch = _materialize(people_ok, f"{stage}/person")
-        genre_batch = _materialize(genres_ok, f"{stage}/genre")
+        people_batch, people_bad = built(people_docs, "person")
+        genre_batch, genre_bad = built(genre_docs, "genre")
         none = F.lit(None).cast("string")
         rejects = (
             movie_rejects.select(F.lit("movies").alias("index"), "id", none.alias("role"), "errors")

@@ -137,3 +137,17 @@ def test_catching_up_rebuilds_each_film_once_in_passes_of_bounded_size(spark, mo
     for name in ("person", "genre"):
         a, b = index.index(name), stopped.index(name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_rejects_come_from_the_stored_documents(spark, monkeypatch):
+    inputs, materialize = {}, sync._materialize
+
+    def recorded(df, prefix):
+        inputs[prefix.rsplit("/", 1)[1]] = df.inputFiles()
+        return materialize(df, prefix)
+
+    monkeypatch.setattr(sync, "_materialize", recorded)
+    index = sync.IndexSync(spark, tempfile.mkdtemp(prefix="reelhouse-sync-"))
+    index.run_pass(read_catalog(spark, data_dir("sf0.001")), None, None)
+    assert any(file.endswith("/film_work.parquet") for file in inputs["movies"])
+    assert not any(file.endswith("/film_work.parquet") for file in inputs["pass"])
