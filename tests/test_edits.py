@@ -216,3 +216,18 @@ def test_premiere_alerts_on_the_save_day(spark):
     ])
     rows = edits.premiere_alerts(edits.parse_edit_payloads(raw)).collect()
     assert [r["edit_id"] for r in rows] == [84]
+
+
+def test_stored_link_changes_are_not_folded_again(spark):
+    _, cat = small_catalog(spark)
+    raw = feed(spark, [(40, "person_film_work", "update", cat.person_film_work.first()["id"], {"role": "director"}, T3)])
+    parsed, stored = edits.parse_edit_payloads(raw), []
+
+    def store(df):
+        stored.append(df.checkpoint())
+        return stored[-1]
+
+    _, plain = edits.edit_links(cat, parsed)
+    _, affected = edits.edit_links(cat, parsed, store)
+    assert len(stored) == 2 and affected is stored[1]
+    assert affected.collect() == plain.collect() != []
