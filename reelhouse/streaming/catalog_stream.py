@@ -10,6 +10,7 @@ same result.  Progress lives in the query's checkpoint folder.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from datetime import date
 
@@ -148,7 +149,15 @@ class StreamingEditApply:
                 (F.col("action") == "insert") & F.col("target_id").isNull(), edit_ops.id_from_edit(F.col("edit_id"))
             ).otherwise(F.col("target_id")),
         )
-        new, _ = edit_ops.apply_feed(self.base, parsed)
+        # Parsed edits and change logs are written once per attempt, so no later use repeats their folds.
+        folder, stored = f"{self.work}/folds/batch={batch_id}-{uuid.uuid4().hex}", itertools.count()
+
+        def store(df: DataFrame) -> DataFrame:
+            path = f"{folder}/{next(stored)}"
+            df.write.parquet(path)
+            return self.spark.read.schema(df.schema).parquet(path)
+
+        new, _ = edit_ops.apply_feed(self.base, store(parsed), store)
         write_snapshot(self.spark, new, f"{self.work}/snapshots")
 
     def snapshot(self) -> Catalog | None:

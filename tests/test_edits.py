@@ -218,6 +218,29 @@ def test_premiere_alerts_on_the_save_day(spark):
     assert [r["edit_id"] for r in rows] == [84]
 
 
+def test_a_link_ends_with_the_first_delete_of_a_parent_after_it(spark):
+    _, cat = small_catalog(spark)
+    links = cat.person_film_work.distinct()
+    link = links.where(F.col("film_work_id") == uid("f1")).orderBy("id").first()
+    raw = feed(spark, [
+        *[(20 + k, "film_work", "delete", uid("f1"), None, T1 + dt.timedelta(days=k)) for k in range(5)],
+        (30, "person_film_work", "insert", link["id"], {"film_work_id": uid("f1"), "person_id": link["person_id"]}, T1 + dt.timedelta(days=2, hours=1)),
+    ])
+    parsed = edits.parse_edit_payloads(raw)
+    deletes = {"film_work_id": edits.usable_edits(parsed, "film_work")}
+    found = edits.cascaded_deletes(links, edits.usable_edits(parsed, "person_film_work"), "person_film_work", deletes)
+    ended = {}
+    for row in found.collect():
+        ended.setdefault(row["target_id"], []).append(row["edit_id"])
+    assert sorted(ended.pop(link["id"])) == [20, 23]
+    assert all(ids == [20] for ids in ended.values())
+    assert len(ended) == links.where(F.col("film_work_id") == uid("f1")).count() - 1
+    # Links and deletes of one parent are never paired by a condition on their times.
+    plan = found._jdf.queryExecution().explainString(found.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    conditions = [line for line in plan.splitlines() if line.startswith("Join condition")]
+    assert conditions and all(line.endswith("None") for line in conditions)
+
+
 def test_stored_link_changes_are_not_folded_again(spark):
     _, cat = small_catalog(spark)
     raw = feed(spark, [(40, "person_film_work", "update", cat.person_film_work.first()["id"], {"role": "director"}, T3)])
