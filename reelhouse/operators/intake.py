@@ -9,9 +9,10 @@ takes its links with it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.documents import current_versions, unique_by_id
@@ -103,42 +104,44 @@ class Import:
 REASONS = ("invalid", "orphaned", "duplicate")
 
 
-def _first_of_each_link(links: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """The ids of the links created first for their keys; ties go to the smallest id."""
-    return links.groupBy(*keys).agg(F.min(F.struct("created", "id")).alias("_first")).select("_first.id")
+def _judged_links(links: DataFrame, keys: tuple[str, ...], kept: dict[str, DataFrame]) -> DataFrame:
+    """Links with ``reason`` completed: orphaned, or not the first created for their keys (ties: the smallest id).
+
+    Films come last, so the rows lie together by film when links with equal keys are compared.
+    """
+    for parent in ("genre", "person", "film_work"):
+        if f"{parent}_id" in links.columns:
+            present = kept[parent].select(F.col("id").alias(f"{parent}_id"), F.lit(True).alias("_present"))
+            orphaned = F.when(F.col("_present").isNull(), F.lit("orphaned"))
+            links = links.join(present, f"{parent}_id", "left").withColumn("reason", F.coalesce("reason", orphaned)).drop("_present")
+    place = F.row_number().over(Window.partitionBy(*keys, "reason").orderBy("created", "id"))
+    return links.withColumn("_place", place).withColumn("reason", F.coalesce("reason", F.when(F.col("_place") > 1, F.lit("duplicate"))))
 
 
-def import_catalog(raw: Catalog) -> Import:
+def import_catalog(raw: Catalog, store: Callable[[DataFrame], DataFrame] | None = None) -> Import:
     """Keep the rows that satisfy all rules of the model at once, unchanged.
 
     Stages: the current version of each film and one copy of every other row;
     rows with allowed values; links whose parents were kept; one link for each
-    film and genre, and for each film, person and role.
+    film and genre, and for each film, person and role.  ``store`` may write
+    each table with its rows' reasons once and return it read back; the kept
+    rows, those set aside and the checks of links then do not repeat the work.
     """
+    store = store or (lambda df: df)
     rows = {name: current_versions(df) if name == "film_work" else unique_by_id(df) for name, df in raw.tables().items()}
     rules = {"film_work": film_rules(), "person_film_work": credit_rules(), "genre": genre_rules()}
     aside, kept = [], {}
 
-    def set_aside(table: str, df: DataFrame, reason: str) -> None:
-        aside.append(df.select(F.lit(table).alias("table"), "id", F.lit(reason).alias("reason"), F.to_json(F.struct(*df.columns)).alias("row")))
-
     for table in ("film_work", "person", "genre", "person_film_work", "genre_film_work"):
-        left = rows[table]
-        if table in rules:
-            broken = F.size(rule_errors(rules[table])) > 0
-            set_aside(table, left.where(broken), "invalid")
-            left = left.where(~broken)
+        columns = rows[table].columns
+        broken = F.size(rule_errors(rules[table])) > 0 if table in rules else F.lit(False)
+        judged = rows[table].withColumn("reason", F.when(broken, F.lit("invalid")))
         if table in LINK_KEYS:
-            whole = left
-            for parent in ("film_work", "person", "genre"):
-                if f"{parent}_id" in left.columns:
-                    left = left.join(kept[parent].select(F.col("id").alias(f"{parent}_id")), f"{parent}_id", "left_semi")
-            left = left.select(whole.columns)
-            set_aside(table, whole.join(left.select("id"), "id", "left_anti").select(whole.columns), "orphaned")
-            first = _first_of_each_link(left, LINK_KEYS[table])
-            set_aside(table, left.join(first, "id", "left_anti").select(left.columns), "duplicate")
-            left = left.join(first, "id", "left_semi").select(left.columns)
-        kept[table] = left
+            judged = _judged_links(judged, LINK_KEYS[table], kept)
+        judged = store(judged.select(*columns, "reason"))
+        kept[table] = judged.where("reason is null").select(columns)
+        row = F.to_json(F.struct(*columns)).alias("row")
+        aside.append(judged.where("reason is not null").select(F.lit(table).alias("table"), "id", "reason", row))
     together = aside[0]
     for part in aside[1:]:
         together = together.unionByName(part)

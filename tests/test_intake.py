@@ -86,3 +86,18 @@ def test_an_imported_catalog_keeps_every_rule(spark):
     again = intake.import_catalog(kept)
     assert again.aside.count() == 0
     assert all(sorted(map(str, getattr(again.kept, name).collect())) == sorted(map(str, df.collect())) for name, df in kept.tables().items())
+
+
+def test_an_import_judges_each_table_once(spark):
+    _, raw = small_catalog(spark)
+    written = []
+
+    def store(df):
+        written.append(df.checkpoint())
+        return written[-1]
+
+    found = intake.import_catalog(raw, store)
+    assert len(written) == 5
+    # Rows kept and set aside are read from the stored tables, without another shuffle.
+    for df in (found.aside, *found.kept.tables().values()):
+        assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
