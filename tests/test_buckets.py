@@ -7,6 +7,8 @@ import os
 import tempfile
 import time
 
+from pyspark.sql import functions as F
+
 from reelhouse.operators import documents as docs
 from reelhouse.plans import publish, sync
 from reelhouse.schemas import DOCUMENT_SCHEMAS, GENRE_DOCUMENT
@@ -112,3 +114,32 @@ def test_the_original_sync_loses_unchanged_credits_and_genres(spark):
     assert rows[uid("f4")]["genre"] == ["Short"] and rows[uid("f4")]["actors_names"] == ["Cy"]
     assert rows[uid("f2")]["genre"] == [None]
     assert set(DOCUMENT_SCHEMAS) == {"movies", "person", "genre"}
+
+
+def counted(spark):
+    """An identity function for text, and the number of rows it was run on."""
+    rows = spark.sparkContext.accumulator(0)
+
+    def same(text):
+        rows.add(1)
+        return text
+
+    return F.udf(same, "string"), rows
+
+
+def test_an_upsert_finds_its_replaced_ids_once(spark):
+    indexes = BucketedIndexes(spark, tempfile.mkdtemp(prefix="reelhouse-buckets-"), buckets=4)
+    rows = spark.createDataFrame([(f"g{k}", f"name {k}") for k in range(20)], GENRE_DOCUMENT)
+    indexes.upsert({"genre": Change(rows)})
+    same, runs = counted(spark)
+    indexes.upsert({"genre": Change(rows.limit(0), rows.where("id < 'g2'").select(same("id").alias("id")))})
+    # g0, g1 and g10 to g19
+    assert runs.value == 12 and indexes.read("genre", GENRE_DOCUMENT).count() == 8
+
+
+def test_a_batch_of_writes_is_built_once(spark):
+    indexes = BucketedIndexes(spark, tempfile.mkdtemp(prefix="reelhouse-buckets-"), buckets=4)
+    same, runs = counted(spark)
+    batch = spark.createDataFrame([(f"g{k}", f"name {k}", 1) for k in range(20)], "id string, name string, seq int")
+    found = store.upsert_documents(indexes, "genre", GENRE_DOCUMENT, batch.withColumn("id", same("id")), "seq")
+    assert found.count() == 20 and runs.value == 20
