@@ -32,12 +32,19 @@ def build(indexes: BucketedIndexes, catalog: Catalog) -> None:
     indexes.upsert({name: Change(df) for name, df in valid_documents(catalog).items()})
 
 
-def _compared(stored: BucketedIndexes, rebuilt: BucketedIndexes, name: str) -> DataFrame:
-    """Ids whose documents differ, with both documents as structs ``old`` and ``new`` (NULL: there is none)."""
+def _compared(stored: BucketedIndexes, rebuilt: BucketedIndexes, name: str, whole: bool = False) -> DataFrame:
+    """Ids whose documents differ, with digests of both documents in ``old`` and ``new`` (NULL: there is none).
+
+    Documents are compared by SHA-256 of their JSON, so they need not travel to
+    each other.  With ``whole``, ``document`` holds the new one as a struct.
+    """
     buckets = stored.differing(rebuilt, name)
     schema = DOCUMENT_SCHEMAS[name]
-    sides = [side.read(name, schema, buckets).select("id", F.struct(*schema.fieldNames()).alias(to)) for side, to in ((stored, "old"), (rebuilt, "new"))]
-    return sides[0].join(sides[1], "id", "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
+    document = F.struct(*schema.fieldNames())
+    digest = F.unhex(F.sha2(F.to_json(document, {"ignoreNullFields": "false"}), 256))
+    old = stored.read(name, schema, buckets).select("id", digest.alias("old"))
+    new = rebuilt.read(name, schema, buckets).select("id", digest.alias("new"), *([document.alias("document")] if whole else []))
+    return old.join(new, "id", "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
 
 
 def index_changes(stored: BucketedIndexes, rebuilt: BucketedIndexes) -> DataFrame:
@@ -47,9 +54,9 @@ def index_changes(stored: BucketedIndexes, rebuilt: BucketedIndexes) -> DataFram
     """
     found = None
     for name, schema in DOCUMENT_SCHEMAS.items():
-        rows = _compared(stored, rebuilt, name)
-        body = body_json(rows.select("new.*"))
-        new = rows.where(F.col("new").isNotNull()).select("new.*")
+        rows = _compared(stored, rebuilt, name, whole=True)
+        body = body_json(rows.select("document.*"))
+        new = rows.where(F.col("new").isNotNull()).select("document.*")
         written = new.select(F.lit(name).alias("index"), F.col("id").alias("_id"), F.lit(INDEX).alias("action"), body.alias("body"))
         gone = rows.where(F.col("new").isNull()).select(F.lit(name), "id", F.lit(DELETE), F.lit(None).cast("string"))
         part = written.union(gone)

@@ -143,3 +143,12 @@ def test_a_batch_of_writes_is_built_once(spark):
     batch = spark.createDataFrame([(f"g{k}", f"name {k}", 1) for k in range(20)], "id string, name string, seq int")
     found = store.upsert_documents(indexes, "genre", GENRE_DOCUMENT, batch.withColumn("id", same("id")), "seq")
     assert found.count() == 20 and runs.value == 20
+
+
+def test_documents_are_compared_by_digest(spark):
+    stored, rebuilt = (BucketedIndexes(spark, tempfile.mkdtemp(prefix="reelhouse-buckets-")) for _ in range(2))
+    stored.upsert({"genre": Change(spark.createDataFrame([("a", None), ("b", "x"), ("c", "y")], GENRE_DOCUMENT))})
+    rebuilt.upsert({"genre": Change(spark.createDataFrame([("a", ""), ("b", "x"), ("d", "y")], GENRE_DOCUMENT))})
+    found = publish._compared(stored, rebuilt, "genre")
+    assert dict(found.dtypes) == {"id": "string", "old": "binary", "new": "binary"}
+    assert {r["id"] for r in found.collect()} == {"a", "c", "d"}
