@@ -254,3 +254,13 @@ def test_stored_link_changes_are_not_folded_again(spark):
     _, affected = edits.edit_links(cat, parsed, store)
     assert len(stored) == 2 and affected is stored[1]
     assert affected.collect() == plain.collect() != []
+
+
+def test_a_link_log_keeps_the_film_before_the_edits(spark):
+    links = spark.createDataFrame([("c1", "f1", "p1", "actor", None)], "id string, film_work_id string, person_id string, role string, created timestamp")
+    feed = spark.sql(
+        """SELECT 1L AS edit_id, 'person_film_work' AS entity, 'update' AS action, 'c1' AS target_id,
+        '{"film_work_id": "f2"}' AS payload, timestamp'2026-01-01' AS edited_at, timestamp'2026-01-01' AS received_at"""
+    )
+    _, log = edits.fold_entity(links, edits.parse_edit_payloads(feed), "person_film_work")
+    assert [(r["old_film"], r["film_work_id"]) for r in log.collect()] == [("f1", "f2")]
