@@ -95,3 +95,8 @@ def test_film_without_genre_gets_null_genre_in_legacy_form(spark):
     _, cat = small_catalog(spark, {"person_film_work": base + extra_credit})
     legacy = by_id(docs.legacy_partial_documents(cat, MARK))
     assert legacy[u("f2")]["genre"] == [None]
+
+
+def test_film_documents_read_only_the_columns_they_show(spark):
+    _, cat = small_catalog(spark)
+    assert "file_path" not in docs.film_documents(cat)._jdf.queryExecution().executedPlan().toString()
