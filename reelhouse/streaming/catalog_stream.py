@@ -90,6 +90,7 @@ class StreamingIndexSync:
             .unionByName(catalog.genre_film_work.join(genres, "genre_id", "left_semi").select("film_work_id"))
             .distinct()
         )
+        affected = self.store.stored(affected, f"{self.work}/affected/batch={batch_id}")
         rebuilt = docs.film_documents(catalog, affected)
         # A replayed batch writes the same documents again.
         self.store.upsert({"movies": Change(rebuilt, affected)})

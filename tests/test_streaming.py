@@ -9,7 +9,7 @@ from reelhouse.operators import edits
 from reelhouse.schemas import ALL_SCHEMAS, CATALOG_EDITS, FILM_DOCUMENT_COLUMNS
 from reelhouse.sources.catalog import read_catalog, table_path
 from reelhouse.streaming import catalog_stream
-from tests.catalog_fixture import rows, uid
+from tests.catalog_fixture import rows, small_catalog, uid
 
 
 def append(spark, folder, name, data):
@@ -87,3 +87,16 @@ def test_edit_stream_equals_batch_apply(spark):
     films = {r["id"]: (r["title"], r["rating"]) for r in snap.film_work.collect()}
     assert films[uid("f1")] == ("Second", 5.0)
     assert snap.person.where("full_name = 'Zed'").count() == 1
+
+
+def test_a_batch_finds_its_affected_films_once(spark, monkeypatch):
+    path, _ = small_catalog(spark)
+    build, plans = catalog_stream.docs.film_documents, []
+
+    def watched(catalog, film_ids):
+        plans.append(film_ids._jdf.queryExecution().executedPlan().toString())
+        return build(catalog, film_ids)
+
+    monkeypatch.setattr(catalog_stream.docs, "film_documents", watched)
+    catalog_stream.streaming_sync(spark, path, tempfile.mkdtemp(prefix="reelhouse-stream-"))
+    assert plans and not any("Exchange" in plan for plan in plans)
