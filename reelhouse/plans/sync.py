@@ -199,17 +199,23 @@ class IndexSync:
         full = mark is None
         if film_ids is None:
             film_ids = None if full else changed_films(catalog, mark, bound).select("film_work_id")
-        # Checked documents are written once and read back, so the upsert, the
-        # rejects, the returned rows and the counts all come from one build.
+        # Ids to rebuild and checked documents are written once and read back, so the
+        # upsert, the rejects, the returned rows and the counts all come from one build.
         stage = f"{self.root}/stage"
+        if film_ids is not None:
+            film_ids = _materialize(film_ids, f"{stage}/films")
 
         def built(documents: DataFrame, index: str) -> tuple[DataFrame, DataFrame]:
             return quality.split_checked(_materialize(quality.with_errors(documents, index), f"{stage}/{index}"))
 
         batch, movie_rejects = built(docs.film_documents(as_of, film_ids), "movies")
 
-        people_changed = None if full else people_to_rebuild(catalog, mark, bound)
-        people_docs, people_out = docs.person_documents_and_rejects(of_people(as_of, people_changed))
+        people_changed = None if full else _materialize(people_to_rebuild(catalog, mark, bound), f"{stage}/people")
+        credited = of_people(as_of, people_changed)
+        if not full:
+            credits = credited.person_film_work.select("film_work_id", "person_id", "role")
+            credited = credited.with_tables(person_film_work=_materialize(credits, f"{stage}/credits"))
+        people_docs, people_out = docs.person_documents_and_rejects(credited)
         # People with a role but no name fail the document rules below;
         # only those without any role are rejected here.
         people_out = people_out.where(F.array_contains("errors", "role_missing"))

@@ -151,3 +151,18 @@ def test_rejects_come_from_the_stored_documents(spark, monkeypatch):
     index.run_pass(read_catalog(spark, data_dir("sf0.001")), None, None)
     assert any(file.endswith("/film_work.parquet") for file in inputs["movies"])
     assert not any(file.endswith("/film_work.parquet") for file in inputs["pass"])
+
+
+def test_a_pass_finds_the_films_to_rebuild_once(spark, monkeypatch):
+    _, cat = small_catalog(spark)
+    index = sync.IndexSync(spark, tempfile.mkdtemp(prefix="reelhouse-sync-"))
+    index.run_pass(cat, None, MARK)
+    build, plans = docs.film_documents, []
+
+    def watched(catalog, film_ids):
+        plans.append(film_ids._jdf.queryExecution().executedPlan().toString())
+        return build(catalog, film_ids)
+
+    monkeypatch.setattr(sync.docs, "film_documents", watched)
+    index.run_pass(cat, MARK, NEW)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
